@@ -75,14 +75,13 @@ def sigma_clipped_temperature(readings: DataFrame, sigmas: float = 3.0, max_pass
     def moments(h: DataFrame) -> DataFrame:
         n, x = F.col("n"), F.col("x")
         sums = h.where("kept").groupBy(*group).agg(
-            F.sum(n).alias("N"), F.sum(n * x).alias("s1"), F.sum(n * x * x).alias("s2")
+            F.sum(n).alias("total"), F.sum(n * x).alias("s1"), F.sum(n * x * x).alias("s2")
         )
-        mean = F.col("s1") / F.col("N")
+        mean = F.col("s1") / F.col("total")
         return sums.select(
             *group,
-            "N",
             mean.alias("m"),
-            F.sqrt(F.greatest(F.lit(0.0), F.col("s2") / F.col("N") - mean * mean)).alias("s"),
+            F.sqrt(F.greatest(F.lit(0.0), F.col("s2") / F.col("total") - mean * mean)).alias("s"),
         )
 
     for _ in range(max_passes):

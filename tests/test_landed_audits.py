@@ -43,7 +43,9 @@ def _rows(df, cols):
 
 
 def _same(got, expected):
-    key = lambda r: tuple((x is None, str(x)) for x in r)
+    def key(r):
+        return tuple((x is None, str(x)) for x in r)
+
     g, e = sorted(got, key=key), sorted(expected, key=key)
     assert len(g) == len(e), (len(g), len(e))
     for a, b in zip(g, e):
