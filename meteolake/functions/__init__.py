@@ -4,6 +4,7 @@ from meteolake.functions.scalar import (
     analysis_date,
     day_type,
     energy_potential,
+    fixed_point_units,
     json_value_count,
     month_start,
     normalize_condition,
@@ -19,6 +20,7 @@ __all__ = [
     "analysis_date",
     "day_type",
     "energy_potential",
+    "fixed_point_units",
     "json_value_count",
     "month_start",
     "normalize_condition",

@@ -88,10 +88,15 @@ def stable_mean(value: Column | str) -> Column:
     exact.  Meant for groups of bounded size (a location's day), where the
     integer sum cannot overflow; NaN and infinities are treated as NULL.
     """
+    units = fixed_point_units(value)
+    return (F.sum(units).cast("double") / F.count(units)) / F.lit(1e6)
+
+
+def fixed_point_units(value: Column | str) -> Column:
+    """The value in whole millionths (64-bit), NULL for NULL, NaN or infinite input."""
     v = _col(value).cast("double")
     finite = F.when(~F.isnan(v) & (F.abs(v) < F.lit(1e12)), v)
-    units = F.floor(finite * F.lit(1e6) + F.lit(0.5)).cast("bigint")
-    return (F.sum(units).cast("double") / F.count(units)) / F.lit(1e6)
+    return F.floor(finite * F.lit(1e6) + F.lit(0.5)).cast("bigint")
 
 
 def utc_hour(ts: Column | str) -> Column:

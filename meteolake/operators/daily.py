@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteolake.functions import day_type, energy_potential, stable_mean
+from meteolake.functions import day_type, energy_potential, fixed_point_units, stable_mean
 from meteolake.operators.ordering import tie_key, with_positions
 
 LOCATION = ["city", "country"]
@@ -42,6 +42,26 @@ def daily_potential(readings: DataFrame) -> DataFrame:
     )
 
 
+def daily_sums(readings: DataFrame) -> DataFrame:
+    """Mergeable daily state: fixed-point potential sum and count per daily key.
+
+    Adding the sums of two batches gives the sums of both, so a daily mean
+    can be maintained incrementally and equals ``daily_potential``.
+    """
+    units = fixed_point_units(energy_potential("temp_c", "humidity_pct"))
+    return readings.select(*DAILY_KEYS, units.alias("_u")).groupBy(*DAILY_KEYS).agg(
+        F.sum("_u").alias("units"), F.count("_u").alias("n")
+    )
+
+
+def daily_from_sums(sums: DataFrame) -> DataFrame:
+    """Daily rows (``daily_potential`` columns) from mergeable daily sums."""
+    return sums.select(
+        *DAILY_KEYS,
+        F.when(F.col("n") > 0, F.col("units").cast("double") / F.col("n") / F.lit(1e6)).alias("avg_potential"),
+    )
+
+
 def daily_potential_by_source(readings: DataFrame) -> DataFrame:
     """Mean potential per (city, country, obs_date, source), over all conditions."""
     keys = [*DAY, "source"]
@@ -83,9 +103,13 @@ def best_worst_days(readings: DataFrame) -> DataFrame:
     Daily rows with a NULL mean are dropped first.  A row that is both best
     and worst appears once, as the max.
     """
-    daily = daily_potential(readings).where(F.col("avg_potential").isNotNull())
+    return best_worst_from_daily(daily_potential(readings))
+
+
+def best_worst_from_daily(daily: DataFrame) -> DataFrame:
+    """Best and worst day per location from daily rows (``daily_potential``'s output)."""
     return (
-        keep_extremes(rank_days(daily))
+        keep_extremes(rank_days(daily.where(F.col("avg_potential").isNotNull())))
         .withColumn("day_type", day_type("rank_best"))
         .select("city", "country", "obs_date", "avg_potential", "day_type", "condition")
     )
