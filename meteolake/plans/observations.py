@@ -175,3 +175,10 @@ def approx_top_conditions(spark: SparkSession, root: str) -> DataFrame:
 def sigma_clipped_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Robust monthly mean temperature per location."""
     return sketches.sigma_clipped_temperature(_readings(spark, root))
+
+
+def climate_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Locations grouped into clusters of similar yearly climate."""
+    from meteolake.operators.clusters import climate_clusters as cluster
+
+    return cluster(_readings(spark, root))
