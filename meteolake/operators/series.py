@@ -119,10 +119,12 @@ def potential_anomalies(readings: DataFrame, min_days: int = 3, sigmas: float =
 def condition_transitions(readings: DataFrame) -> DataFrame:
     """Counts of condition changes between consecutive observed readings of a location.
 
-    Readings are ordered by (observed_at, normalized condition).  Inside each
-    location-hour bucket a ``lag`` finds the pairs; the first and last reading
-    of each bucket then form a small table per location in which a second
-    ``lag`` links each bucket to the previous non-empty one.
+    Readings are ordered by (observed_at, normalized condition).  One chain,
+    one scan: a ``lag`` inside each location-hour bucket finds the changes
+    there; an aggregate on the same partitioning keeps, per bucket, its first
+    and last condition and its changes; a second ``lag`` over the buckets of
+    a location (a small table) adds the change from one bucket's last reading
+    to the next bucket's first.
     """
     rows = (
         observed(readings)
@@ -143,26 +145,21 @@ def condition_transitions(readings: DataFrame) -> DataFrame:
         F.lag("norm").over(in_bucket).alias("_prev"),
         F.lead("norm").over(in_bucket).alias("_next"),
     )
-    inner = marked.where(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("norm"))).select(
-        F.col("_prev").alias("from_condition"), F.col("norm").alias("to_condition")
-    )
-    edges = (
-        marked.where(F.col("_prev").isNull() | F.col("_next").isNull())
-        .groupBy(*LOCATION, "_bucket")
-        .agg(
-            F.max(F.when(F.col("_prev").isNull(), F.col("norm"))).alias("_first"),
-            F.max(F.when(F.col("_next").isNull(), F.col("norm"))).alias("_last"),
-        )
-    )
-    across = (
-        edges.withColumn("_prev_last", F.lag("_last").over(Window.partitionBy(*LOCATION).orderBy("_bucket")))
-        .where(F.col("_prev_last").isNotNull() & (F.col("_prev_last") != F.col("_first")))
-        .select(F.col("_prev_last").alias("from_condition"), F.col("_first").alias("to_condition"))
-    )
-    return (
-        inner.unionByName(across)
-        .groupBy("from_condition", "to_condition")
-        .agg(F.count(F.lit(1)).alias("transitions"))
+    change = F.col("_prev").isNotNull() & (F.col("_prev") != F.col("norm"))
+    buckets = marked.groupBy(*LOCATION, "_bucket").agg(
+        F.max(F.when(F.col("_prev").isNull(), F.col("norm"))).alias("_first"),
+        F.max(F.when(F.col("_next").isNull(), F.col("norm"))).alias("_last"),
+        F.collect_list(F.when(change, F.struct(F.col("_prev").alias("f"), F.col("norm").alias("t")))).alias("_inner"),
+    )
+    buckets = buckets.withColumn("_prev_last", F.lag("_last").over(Window.partitionBy(*LOCATION).orderBy("_bucket")))
+    prev_last = F.col("_prev_last")
+    across = F.when(
+        prev_last.isNotNull() & (prev_last != F.col("_first")),
+        F.array(F.struct(prev_last.alias("f"), F.col("_first").alias("t"))),
+    ).otherwise(F.array().cast("array<struct<f:string,t:string>>"))
+    pairs = buckets.select(F.explode(F.concat(F.col("_inner"), across)).alias("p"))
+    return pairs.groupBy(F.col("p.f").alias("from_condition"), F.col("p.t").alias("to_condition")).agg(
+        F.count(F.lit(1)).alias("transitions")
     )
 
 
