@@ -86,10 +86,22 @@ def rank_days(daily: DataFrame) -> DataFrame:
     in both orders.  Both windows share one partitioning, so Spark plans a
     single shuffle for them.
     """
-    by_location = Window.partitionBy(*LOCATION)
-    return daily.withColumn("rank_best", F.row_number().over(by_location.orderBy(*_rank_order(True)))).withColumn(
-        "rank_worst", F.row_number().over(by_location.orderBy(*_rank_order(False)))
-    )
+    return rank_worst(rank_best(daily))
+
+
+def rank_best(daily: DataFrame) -> DataFrame:
+    """Daily rows numbered within their location from the highest mean."""
+    return daily.withColumn("rank_best", F.row_number().over(Window.partitionBy(*LOCATION).orderBy(*_rank_order(True))))
+
+
+def rank_worst(daily: DataFrame) -> DataFrame:
+    """Daily rows numbered within their location from the lowest mean (NULL means last)."""
+    return daily.withColumn("rank_worst", F.row_number().over(Window.partitionBy(*LOCATION).orderBy(*_rank_order(False))))
+
+
+def shape_report(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Select, order and rename a report's output columns (``{source: output}``)."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in columns.items()])
 
 
 def keep_extremes(ranked: DataFrame) -> DataFrame:
