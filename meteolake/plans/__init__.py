@@ -13,11 +13,11 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
-    """Text of the DuckDB reference query ``sql/<name>.sql``."""
+def sql_text(name: str) -> str:
+    """Text of the DuckDB statement ``sql/<name>.sql`` giving the same result as query ``name``."""
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
-    """Names of all reference queries shipped with the package."""
+def sql_names() -> list[str]:
+    """Names of all queries that ship a DuckDB statement."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
