@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.functions import month_start, normalize_condition
 from meteolake.operators.climate import LOCATION, observed
-from meteolake.operators.joins import join_null_safe
 from meteolake.session import lineage_cut
 
 
@@ -52,17 +52,23 @@ def approx_top_conditions(readings: DataFrame, support: float = 0.01) -> DataFra
     return counts.where(F.col("approx_count") >= F.lit(support) * total)
 
 
-def sigma_clipped_temperature(readings: DataFrame, sigmas: float = 3.0, max_passes: int = 100) -> DataFrame:
+def sigma_clipped_temperature(
+    readings: DataFrame, sigmas: float = 3.0, max_passes: int = 100, checkpoint_every: int = 1
+) -> DataFrame:
     """Monthly mean temperature per location after iterative 3-sigma clipping.
 
-    Readings are first reduced to a histogram (group, value, count), which is
-    exact and usually far smaller than the readings.  Each pass computes the
-    mean and population deviation of the kept values per group in one
-    aggregate, then drops values further than ``sigmas`` deviations; passes
-    repeat until no group drops anything.  Every pass cuts lineage with a
-    checkpoint, so a lost executor only recomputes the current pass.
+    Readings are first reduced to a histogram (group, value, count), exact
+    and usually far smaller than the readings, and hash-partitioned by group.
+    Each pass is window aggregates over a group's histogram: the mean and
+    population deviation of the kept values, then which values lie further
+    than ``sigmas`` deviations, then whether the group dropped anything.
+    Passes repeat until no group drops a value.  Each pass is cached, and
+    every ``checkpoint_every`` passes the lineage is cut with a checkpoint in
+    the shared checkpoint folder; the histogram keeps its partitioning by
+    group, so passes need no shuffle.
     """
     group = [*LOCATION, "month"]
+    by_group = Window.partitionBy(*group)
     hist = lineage_cut(
         observed(readings)
         .where(F.col("obs_date").isNotNull() & F.col("temp_c").isNotNull())
@@ -72,46 +78,47 @@ def sigma_clipped_temperature(readings: DataFrame, sigmas: float = 3.0, max_pass
         .withColumn("passes", F.lit(0))
     )
 
-    def moments(h: DataFrame) -> DataFrame:
-        n, x = F.col("n"), F.col("x")
-        sums = h.where("kept").groupBy(*group).agg(
-            F.sum(n).alias("total"), F.sum(n * x).alias("s1"), F.sum(n * x * x).alias("s2")
+    def with_moments(h: DataFrame) -> DataFrame:
+        kept_n = F.when(F.col("kept"), F.col("n"))
+        h = (
+            h.withColumn("_total", F.sum(kept_n).over(by_group))
+            .withColumn("_s1", F.sum(kept_n * F.col("x")).over(by_group))
+            .withColumn("_s2", F.sum(kept_n * F.col("x") * F.col("x")).over(by_group))
         )
-        mean = F.col("s1") / F.col("total")
-        return sums.select(
-            *group,
-            mean.alias("m"),
-            F.sqrt(F.greatest(F.lit(0.0), F.col("s2") / F.col("total") - mean * mean)).alias("s"),
+        mean = F.col("_s1") / F.col("_total")
+        return h.withColumn("m", mean).withColumn(
+            "s", F.sqrt(F.greatest(F.lit(0.0), F.col("_s2") / F.col("_total") - mean * mean))
         )
 
-    for _ in range(max_passes):
-        stats = moments(hist)
-        flagged = join_null_safe(hist, stats, group, "left").withColumn(
+    previous = None
+    for pass_no in range(1, max_passes + 1):
+        flagged = with_moments(hist).withColumn(
             "drop", F.col("kept") & (F.abs(F.col("x") - F.col("m")) > F.lit(sigmas) * F.col("s"))
         )
-        hit = F.max(F.col("drop").cast("int")).over(Window.partitionBy(*group))
-        # A group's histogram is bounded by its distinct values; the window marks groups that dropped.
-        flagged = lineage_cut(
-            flagged.withColumn("_hit", hit).select(
-                *group,
-                "x",
-                "n",
-                (F.col("kept") & ~F.col("drop")).alias("kept"),
-                (F.col("passes") + F.col("_hit")).alias("passes"),
-                F.col("drop"),
-            )
+        flagged = flagged.withColumn("_hit", F.max(F.col("drop").cast("int")).over(by_group))
+        step = flagged.select(
+            *group,
+            "x",
+            "n",
+            (F.col("kept") & ~F.col("drop")).alias("kept"),
+            (F.col("passes") + F.col("_hit")).alias("passes"),
+            "drop",
+            "m",
+            "s",
         )
-        changed = not flagged.where("drop").isEmpty()
-        hist = flagged.drop("drop")
-        if not changed:
+        # Cached between passes; every few passes the lineage is cut with a reliable checkpoint.
+        hist = lineage_cut(step) if pass_no % checkpoint_every == 0 else step.persist(StorageLevel.MEMORY_AND_DISK)
+        if previous is not None:
+            previous.unpersist()
+        previous = hist
+        if hist.where("drop").isEmpty():
             break
 
-    final = moments(hist)
-    totals = hist.groupBy(*group).agg(
+    # The last pass dropped nothing, so its mean and deviation are those of the final set.
+    return hist.groupBy(*group).agg(
         F.sum(F.when(F.col("kept"), F.col("n")).otherwise(0)).cast("bigint").alias("kept"),
         F.sum(F.when(~F.col("kept"), F.col("n")).otherwise(0)).cast("bigint").alias("removed"),
         F.max("passes").cast("int").alias("iterations"),
-    )
-    return join_null_safe(totals, final, group).select(
-        *group, "kept", "removed", "iterations", F.col("m").alias("clipped_mean"), F.col("s").alias("clipped_std")
+        F.first("m").alias("clipped_mean"),
+        F.first("s").alias("clipped_std"),
     )

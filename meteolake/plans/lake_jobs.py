@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from meteolake.functions import stable_mean, utc_date
+from meteolake.functions import utc_date
 from meteolake.operators import daily, merges, payloads
 from meteolake.operators.joins import join_null_safe
 from meteolake.plans.jobs import publish_reports, refine_current, refine_history
-from meteolake.schemas import BEST_WORST_DAYS, SILVER_COLUMNS, SILVER_HISTORY, SILVER_READINGS
+from meteolake.schemas import BEST_WORST_DAYS, SILVER_COLUMNS, SILVER_HISTORY
 from meteolake.session import lineage_cut, scratch_path
-from meteolake.sources.documents import refine_current_rows, refine_history_rows
+from meteolake.sources.documents import refine_current_rows
 from meteolake.sources.landing import land_payloads
 from meteolake.sources.reports import read_report, write_report
 from meteolake.sources.silver import city_month_slice, read_silver, write_silver, write_tasks
 from meteolake.sources.tables import load_table, table_path
+from meteolake.streaming.replay import ordered_slices
 
 
 def refine_current_job(spark: SparkSession, root: str) -> DataFrame:
@@ -98,32 +99,6 @@ def refine_batches_replace_partitions(spark: SparkSession, root: str, runs: int
     return read_silver(spark, dst)
 
 
-def _split_points(df: DataFrame, column: str, parts: int) -> list:
-    """``parts - 1`` cut values of ``column`` splitting ``df`` into ordered batches of similar size."""
-    probs = [i / parts for i in range(1, parts)]
-    micros = df.select(F.unix_micros(column).cast("double").alias("_m")).approxQuantile("_m", probs, 0.001)
-    return sorted(set(int(m) for m in micros))
-
-
-def _batches(df: DataFrame, column: str, parts: int) -> list[DataFrame]:
-    """Consecutive slices of ``df`` by ``column`` (a timestamp), in order, covering every row."""
-    cuts = _split_points(df, column, parts)
-    m = F.unix_micros(column)
-    edges = [None, *cuts, None]
-    out = []
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (m > lo)
-        if hi is not None:
-            cond = cond & (m <= hi)
-        out.append(df.where(cond))
-    return out
-
-
-UPSERT_PARTITIONS = ("obs_date",)
-
-
 def upsert_silver_readings(spark: SparkSession, root: str, parts: int = 3) -> DataFrame:
     """Merge readings into a silver table as a change feed, batch by batch.
 
@@ -135,7 +110,7 @@ def upsert_silver_readings(spark: SparkSession, root: str, parts: int = 3) -> Da
     """
     dst = scratch_path(spark, "silver-upsert")
     readings = load_table(spark, root, "readings").select(*SILVER_COLUMNS)
-    batches = _batches(readings, "processed_at", parts)
+    batches = ordered_slices(readings, "processed_at", parts)
     schedule = batches[:2] + batches[1:] if len(batches) > 1 else batches
     for i, batch in enumerate(schedule):
         if i == 0:
@@ -160,7 +135,7 @@ def location_attribute_history(spark: SparkSession, root: str, parts: int = 2) -
     dst = scratch_path(spark, "location-versions")
     reported = payloads.reported_locations(load_table(spark, root, "raw_current"))
     history = None
-    for i, batch in enumerate(_batches(reported, "landed_at", parts)):
+    for i, batch in enumerate(ordered_slices(reported, "landed_at", parts)):
         fresh = merges.version_runs(
             batch, "location_id", ["landed_at", "payload_id"], payloads.ATTRIBUTES, utc_date("landed_at")
         )
@@ -203,7 +178,7 @@ def incremental_best_worst_days(spark: SparkSession, root: str, parts: int = 3)
     """
     base = scratch_path(spark, "incremental-report")
     readings = load_table(spark, root, "readings")
-    batches = _batches(readings, "processed_at", parts)
+    batches = ordered_slices(readings, "processed_at", parts)
     schedule = list(enumerate(batches)) + [(len(batches) - 1, batches[-1])]
     keys = daily.DAILY_KEYS
     for batch_no, batch in schedule:

@@ -7,7 +7,6 @@ import os
 from collections import Counter, defaultdict
 
 import pandas as pd
-import pytest
 
 from meteolake.plans import landed
 from tests import bruteforce as bf
