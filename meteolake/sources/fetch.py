@@ -10,6 +10,8 @@ this frame twice.
 
 from __future__ import annotations
 
+import sys
+
 import datetime as dt
 import time
 import urllib.error
@@ -17,6 +19,7 @@ import urllib.request
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -90,3 +93,8 @@ def fetch_active_locations(catalog: DataFrame, url_template: str, **options) ->
     """Fetch current conditions for every active catalog location."""
     active = catalog.where("active").select("location_id", "name", "region", "country", "lat", "lon")
     return fetch_conditions(active, url_template, **options)
+
+
+# Python workers run functions of this module; pickling the module by value ships their code
+# with each task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
