@@ -141,3 +141,33 @@ def test_quarantine_bad_history_files(spark, lake):
             expected.append((int(doc_id), name, reason))
     got = _rows(landed.quarantine_bad_history_files(spark, lake).toPandas(), ["doc_id", "file_name", "reason"])
     _same(got, expected)
+
+
+def test_history_condition_groups(spark, lake):
+    raw = _table(lake, "raw_history")
+    counts = Counter()
+    for body in raw.body:
+        for e in bf.history_elements(body):
+            r = bf.history_reading(e)
+            weather = e.get("weather") if isinstance(e, dict) else None
+            if r["obs_date"] is None or not isinstance(weather, list):
+                continue
+            month = r["obs_date"].replace(day=1)
+            for w in weather:
+                group = w.get("main") if isinstance(w, dict) and isinstance(w.get("main"), str) else None
+                counts[(r["city"], group, month)] += 1
+    expected = [(*k, n) for k, n in counts.items()]
+    got = _rows(landed.history_condition_groups(spark, lake).toPandas(), ["city", "condition_group", "month", "rows"])
+    _same(got, expected)
+
+
+def test_unified_observations_cover_both_feeds(spark, lake):
+    from meteolake.plans import lake_jobs
+
+    got = lake_jobs.unified_observations(spark, lake).toPandas()
+    current = landed.current_rows(spark, lake).count()
+    readings = sum(len(bf.history_elements(b)) for b in _table(lake, "raw_history").body)
+    assert (got.source == "API").sum() == current
+    assert (got.source == "History").sum() == readings
+    catalog = set(_table(lake, "locations").country)
+    assert set(got[got.source == "History"].country.dropna()) <= catalog
