@@ -84,10 +84,11 @@ def refine_batches_replace_partitions(spark: SparkSession, root: str, runs: int
     after the last batch.
     """
     dst = scratch_path(spark, "silver-batches")
-    rows = refine_current_rows(load_table(spark, root, "raw_current"), keep=["batch_id"])
+    raw = load_table(spark, root, "raw_current")
+    rows = refine_current_rows(raw, keep=["batch_id"])
     part_city = F.nullif(F.col("city"), F.lit(""))
-    # Batch ids only (a few per day of landing), to cut the sequence into runs.
-    batch_ids = sorted(r[0] for r in rows.select("batch_id").distinct().collect())
+    # Batch ids only (a few per day of landing, read from one column), to cut the sequence into runs.
+    batch_ids = sorted(r[0] for r in raw.select("batch_id").distinct().collect())
     step = max(1, -(-len(batch_ids) // runs))
     for start in range(0, len(batch_ids), step):
         chunk = batch_ids[start : start + step]
