@@ -7,8 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm import decontamination, near_duplicates, packing, secret_scan, token_counts, toxicity
-from meteolake.llm.labelled import held_out
+from meteolake.llm import (
+    decontamination,
+    language_id,
+    near_duplicates,
+    packing,
+    pivot_search,
+    quality,
+    secret_scan,
+    token_counts,
+    toxicity,
+)
+from meteolake.llm.labelled import fitting_labels, held_out
+from meteolake.llm.staging import staged
 from meteolake.sources.tables import load_table
 
 #: File in the folder named by TOKENIZER_DIR.
@@ -84,3 +95,24 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity.toxicity(spark, F.col("text"), network).alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every web page, from its text, markup and address."""
+    return language_id.identify_languages(load_table(spark, sf_dir, "pages"), load_table(spark, sf_dir, "documents"))
+
+
+def highest_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = load_table(spark, sf_dir, "embeddings")
+    return pivot_search.top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality of every document, learned from labelled ones."""
+    docs = load_table(spark, sf_dir, "documents")
+    rows = staged(docs.select("doc_id", quality.statistics(F.col("text")).alias("statistics")), "statistics")
+    scored = quality.score_quality(rows, fitting_labels(load_table(spark, sf_dir, "labels"), "quality"))
+    return scored.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

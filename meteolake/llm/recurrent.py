@@ -191,7 +191,7 @@ def train(texts: Sequence[bytes], labels: Sequence[int], prior: float, steps: in
     third of the steps, only its highest windows count as examples.  A
     quarter of the texts is left out of this and sets slope and intercept,
     which turn a text's highest logit into a probability at the share
-    ``prior`` of label 1.
+    ``prior`` of label 1; if it has under 20 texts of a label, all texts do.
     """
     draw = np.random.default_rng(seed)
     split = [words_of(text) for text in texts]
@@ -226,10 +226,11 @@ def train(texts: Sequence[bytes], labels: Sequence[int], prior: float, steps: in
             first, second = moments[name]
             first += 0.1 * (gradient - first)
             second += 0.01 * (gradient * gradient - second)
-            rate = 0.01 * np.sqrt(1 - 0.99 ** (step + 1)) / (1 - 0.9 ** (step + 1))
-            net[name] = (net[name] - rate * first / (np.sqrt(second) + 1e-7)).astype(np.float32)
+            rate = 0.015 * (1 - 0.9 * step / steps)
+            first_now, second_now = first / (1 - 0.9 ** (step + 1)), second / (1 - 0.99 ** (step + 1))
+            net[name] = (net[name] * (1 - 0.3 * rate) - rate * first_now / (np.sqrt(second_now) + 1e-7)).astype(np.float32)
     most = best(np.arange(len(windows)))[0]
-    held = ~fitted if 5 <= labels[~fitted].sum() <= (~fitted).sum() - 5 else np.ones(len(texts), bool)
+    held = ~fitted if 20 <= labels[~fitted].sum() <= (~fitted).sum() - 20 else np.ones(len(texts), bool)
     return vocabulary, net, *calibrate(most[held], labels[held], prior)
 
 

@@ -16,11 +16,11 @@ from meteolake.llm.labelled import fitting_labels
 SLICE_BYTES = 4_000_000
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1500, longest: int = 20_000) -> tuple:
+def train_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 1500, longest: int = 20_000) -> tuple:
     """A network that tells documents labelled toxic (``labels``: doc_id, toxic) from others.
 
-    It is fitted on a bounded sample: ``per_class`` labelled documents of
-    either label, in the order of a hash of their ids, leaving out texts of
+    It is fitted on a bounded sample: ``toxic_rows`` documents labelled toxic
+    and twice as many others, in the order of a hash of their ids, leaving out texts of
     more than ``longest`` characters.  The share of toxic labels is counted
     over all of them.  Held-out documents are never read.  Without documents
     of both labels every text gets the same score.
@@ -28,7 +28,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1500, lo
     rows = fitting_labels(labels, "toxic")
     counts = {row["label"]: row["count"] for row in rows.groupBy("label").count().collect()}
     order = F.xxhash64("doc_id")
-    chosen = rows.where("label = 1").orderBy(order).limit(per_class).union(rows.where("label = 0").orderBy(order).limit(per_class))
+    toxic, other = (rows.where(F.col("label") == label).orderBy(order) for label in (1, 0))
+    chosen = toxic.limit(toxic_rows).union(other.limit(2 * toxic_rows))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.length("text") <= longest)
     sample = sorted(texts.select("doc_id", F.col("text").cast("binary"), "label").collect())
     prior = counts.get(1, 0) / max(1, sum(counts.values()))
