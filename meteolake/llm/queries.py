@@ -14,6 +14,7 @@ from meteolake.llm import (
     packing,
     pivot_search,
     quality,
+    repeated_spans,
     secret_scan,
     token_counts,
     toxicity,
@@ -116,3 +117,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document when strings of 100 bytes stay only where they first occur."""
+    return repeated_spans.summarize_removal(load_table(spark, sf_dir, "documents"))
