@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.llm.components import connected_components
+from meteolake.llm.membership import may_be_in
 from meteolake.llm.staging import staged
 
 BANDS, ROWS = 32, 6
@@ -89,13 +90,16 @@ def _features(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(describe, _FEATURES)
 
 
-def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
+def _shingle_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """Shingles of the documents in ``wanted`` and of a few others, found without moving any text."""
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_hashes(text.as_py() or b"", words).view(np.int64) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(sets, "doc_id long, shingles array<long>")
+    rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    return rows.where(may_be_in(wanted, F.col("doc_id"))).mapInArrow(sets, "doc_id long, shingles array<long>")
 
 
 def _similar(a: str, b: str, shared: str, percent: int) -> str:
@@ -140,8 +144,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         .distinct(),
         "pairs",
     )
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = staged(_shingle_sets(docs.join(wanted, "doc_id", "left_semi"), words), "sets")
+    sets = staged(_shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), words), "sets")
     links = (
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("a_set")), "a")
         .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("b_set")), "b")
@@ -163,5 +166,7 @@ def keep_one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -
 
     All columns are kept; rows without a doc_id stay.
     """
-    repeats = near_duplicate_groups(docs, words, percent).where("doc_id <> component_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    repeats = staged(near_duplicate_groups(docs, words, percent).where("doc_id <> component_id").select("doc_id"), "repeats")
+    maybe = may_be_in(repeats, F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)))
+    # Only documents that may be repeats are moved to the list of repeats.
+    return docs.where(~maybe).union(docs.where(maybe).join(repeats, "doc_id", "left_anti").select(*docs.columns))

@@ -64,9 +64,14 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def word_inputs(net: Parameters, known: np.ndarray, triples: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The input vector of each word; the filling's is zero."""
-    sums = np.concatenate((np.zeros((1, SIZE)), np.cumsum(net["triples"][triples], axis=0, dtype=np.float64)))
-    counts = np.maximum(np.diff(bounds), 1)[:, None]
-    inputs = np.hstack((net["words"][known], (sums[bounds[1:]] - sums[bounds[:-1]]) / counts)).astype(np.float32)
+    inputs = np.zeros((len(known), 2 * SIZE), np.float32)
+    for first in range(0, len(known), 16_384):  # in parts, as the triples of all words take much memory
+        part = slice(first, min(first + 16_384, len(known)))
+        own = bounds[part.start : part.stop + 1] - bounds[part.start]
+        sums = np.zeros((own[-1] + 1, SIZE))
+        np.cumsum(net["triples"][triples[bounds[part.start] : bounds[part.stop]]], axis=0, out=sums[1:])
+        inputs[part, :SIZE] = net["words"][known[part]]
+        inputs[part, SIZE:] = (sums[own[1:]] - sums[own[:-1]]) / np.maximum(np.diff(own), 1)[:, None]
     inputs[0] = 0
     return inputs
 

@@ -25,7 +25,7 @@ from meteolake.llm.staging import staged
 CORE = 32
 _PLACE_BITS = np.uint64(30)
 _BASE = 0x9E3779B97F4A7C15
-_STRETCHES = "doc_id long, start long, strings long, core long, content long"
+_STRETCHES = "doc_id long, start long, strings long, core long, content long, again boolean"
 
 
 class Hashes:
@@ -76,6 +76,13 @@ def stretches(text: bytes, length: int, powers: tuple[np.ndarray, np.ndarray]) -
     return starts, sizes, cores[anchors[starts]].view(np.int64), hashes.of(starts, starts + sizes + length - 1).view(np.int64)
 
 
+def seen_before(contents: np.ndarray) -> np.ndarray:
+    """Whether a value has occurred earlier in the array."""
+    again = np.ones(len(contents), bool)
+    again[np.unique(contents, return_index=True)[1]] = False
+    return again
+
+
 class _Powers:
     """Powers that grow with the longest text seen."""
 
@@ -98,7 +105,8 @@ def _all_stretches(docs: DataFrame, length: int) -> DataFrame:
                 found = [stretches(text, length, powers.up_to(len(text) + 1)) for text in texts]
                 ids = np.repeat(part["doc_id"].to_numpy(zero_copy_only=False), [len(one[0]) for one in found])
                 columns = [pa.array(ids, pa.int64()), *(pa.array(np.concatenate(column), pa.int64()) for column in zip(*found, strict=True))]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "strings", "core", "content"])
+                columns.append(pa.array(np.concatenate([seen_before(one[3]) for one in found]), pa.bool_()))
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "strings", "core", "content", "again"])
 
     return docs.mapInArrow(find, _STRETCHES)
 
@@ -111,18 +119,22 @@ def _single_strings(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for doc_id, text, runs in zip(batch["doc_id"].to_pylist(), batch["text"], batch["runs"].to_pylist(), strict=True):
                 body = text.as_py()
-                starts = np.concatenate([np.arange(run["start"], run["start"] + run["strings"]) for run in runs])
+                starts = np.sort(np.concatenate([np.arange(run["start"], run["start"] + run["strings"]) for run in runs]))
                 content = Hashes(body, powers.up_to(len(body) + 1)).of(starts, starts + length).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([doc_id] * len(starts), pa.int64()), pa.array(starts), pa.array(content)], names=["doc_id", "start", "content"])
+                columns = [pa.array([doc_id] * len(starts), pa.int64()), pa.array(starts), pa.array(content), pa.array(seen_before(content))]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "content", "again"])
 
-    return docs.mapInArrow(find, "doc_id long, start long, content long")
+    return docs.mapInArrow(find, "doc_id long, start long, content long, again boolean")
 
 
-def _not_first(rows: DataFrame, *content: str) -> DataFrame:
-    """Rows whose content occurs in an earlier row; ``rows`` must be a written table."""
-    here = F.struct("doc_id", "start")
-    firsts = staged(rows.groupBy(*content).agg(F.min(here).alias("first"), F.count("start").alias("n")).where("n > 1").drop("n"), "firsts")
-    return rows.join(firsts, list(content)).where(here != F.col("first"))
+def _with_first(rows: DataFrame) -> DataFrame:
+    """Rows with the smallest document of their content as ``first``, null if no other document has it.
+
+    ``rows`` must be a written table.  Repetitions inside a document are
+    marked in it (``again``), so that only documents remain to be compared.
+    """
+    shared = rows.where("NOT again").groupBy("content").agg(F.min("doc_id").alias("first"), F.count("doc_id").alias("n"))
+    return rows.join(staged(shared.where("n > 1").drop("n"), "firsts"), "content", "left")
 
 
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -136,18 +148,18 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     found = _all_stretches(texts, length)
     recurring = found.groupBy("core").agg(F.count("core").alias("n")).where("n > 1").select("core")
     runs = staged(found.where(may_be_in(recurring, F.col("core"))), "stretches")
-    whole = _not_first(runs, "core", "strings", "content").select("doc_id", "start", "strings")
-    different = staged(
-        runs.groupBy("core", "strings", "content").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("core", "strings", "first.*"),
-        "different",
-    )
-    edges = staged(different.groupBy("core").agg(F.count("start").alias("n")).where("n > 1").select("core"), "edges")
+    runs = staged(_with_first(runs).withColumn("later", F.expr("again OR coalesce(doc_id > first, false)")), "runs")
+    different = runs.where("NOT later")
+    edges = staged(different.groupBy("core").agg(F.count("core").alias("n")).where("n > 1").select("core"), "edges")
     open_runs = staged(
         different.join(edges, "core").groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("runs")), "open_runs"
     )
     asked = texts.where(may_be_in(open_runs.select("doc_id"), F.col("doc_id"))).join(open_runs, "doc_id")
     single = staged(_single_strings(asked, length), "strings")
-    removed = whole.unionByName(_not_first(single, "content").select("doc_id", "start", F.lit(1).cast("long").alias("strings")))
+    recurring = single.groupBy("content").agg(F.count("content").alias("n")).where("n > 1").select("content")
+    single = staged(single.where(may_be_in(recurring, F.col("content"))), "recurring")
+    later = _with_first(single).where("again OR doc_id > first").select("doc_id", "start", F.lit(1).cast("long").alias("strings"))
+    removed = runs.where("later").select("doc_id", "start", "strings").union(later)
     # Bring the starts of a document in order and join those that touch.
     pieces = F.array_sort(F.collect_list(F.struct("start", (F.col("start") + F.col("strings") + length - 1).alias("end"))))
     return removed.groupBy("doc_id").agg(pieces.alias("pieces")).select("doc_id", _joined(F.col("pieces")).alias("spans"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -93,7 +93,7 @@ def _plain(chunk: bytes) -> tuple[str, str] | None:
 class ChunkTokens:
     """Encodes texts (UTF-8) into little-endian 32-bit ids, remembering up to about ``limit`` chunks."""
 
-    def __init__(self, vocabulary: Vocabulary, limit: int = 1_000_000):
+    def __init__(self, vocabulary: Vocabulary, limit: int = 700_000):
         self.tokenizer, ranks, self.whole, self.unproven = vocabulary
         self.limit = limit
         self.merges = tiktoken.Encoding("words", pat_str=f"[^{END}]+{END}", mergeable_ranks=ranks, special_tokens={})
@@ -105,8 +105,18 @@ class ChunkTokens:
         self.known = {word: token.to_bytes(4, "little") for word, token in self.whole.items()}
         self.words = {"": b""}
 
-    def encode(self, texts: Iterable[bytes]) -> list[bytes]:
-        """The ids of each text."""
+    def encode(self, texts: Iterable[bytes], slice_bytes: int = 4_000_000) -> Iterator[bytes]:
+        """The ids of each text; about ``slice_bytes`` of texts are in hand at once."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text)
+            size += len(text)
+            if size >= slice_bytes:
+                yield from self._encode(held)
+                held, size = [], 0
+        yield from self._encode(held)
+
+    def _encode(self, texts: list[bytes]) -> list[bytes]:
         split = [text.split() for text in texts]
         if len(self.known) > self.limit:
             self._start_anew()
