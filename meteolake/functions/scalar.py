@@ -85,18 +85,18 @@ def stable_mean(value: Column | str) -> Column:
 
     Each value is fixed to 1e-6 units and summed as a 64-bit integer, so the
     result does not drift with partitioning and ties between equal means are
-    exact.  Meant for groups of bounded size (a location's day), where the
-    integer sum cannot overflow; NaN and infinities are treated as NULL.
+    exact.  A value that doesn't fit, such as NaN, an infinity or 1e13,
+    raises an error rather than leave the mean.
     """
     units = fixed_point_units(value)
     return (F.sum(units).cast("double") / F.count(units)) / F.lit(1e6)
 
 
 def fixed_point_units(value: Column | str) -> Column:
-    """The value in whole millionths (64-bit), NULL for NULL, NaN or infinite input."""
+    """The value in whole millionths (64-bit), NULL for NULL; an error if it is NaN or 9e12 and more."""
     v = _col(value).cast("double")
-    finite = F.when(~F.isnan(v) & (F.abs(v) < F.lit(1e12)), v)
-    return F.floor(finite * F.lit(1e6) + F.lit(0.5)).cast("bigint")
+    units = F.when(F.abs(v) < F.lit(9e12), F.floor(v * F.lit(1e6) + F.lit(0.5)).cast("bigint"))
+    return units.when(v.isNotNull(), F.raise_error(F.concat(F.lit("value out of range for a mean: "), v.cast("string"))).cast("bigint"))
 
 
 def utc_hour(ts: Column | str) -> Column:

@@ -133,7 +133,7 @@ def condition_stats(daily: DataFrame) -> DataFrame:
     An unweighted mean of daily means, not of readings.
     """
     return daily.groupBy("condition", "country").agg(
-        stable_mean("avg_potential").alias("condition_avg"),
+        F.avg("avg_potential").alias("condition_avg"),
         F.min("avg_potential").alias("condition_min"),
         F.max("avg_potential").alias("condition_max"),
     )

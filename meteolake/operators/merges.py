@@ -33,19 +33,15 @@ def latest_versions(rows: DataFrame, key: Sequence[str] = READING_KEY, version:
 
 
 def upsert_partitions(
-    target: DataFrame, changes: DataFrame, partition_by: Sequence[str] = ("obs_date",), key: Sequence[str] = READING_KEY
+    target: DataFrame, changes: DataFrame, partition_by: Sequence[str], key: Sequence[str] = READING_KEY
 ) -> DataFrame:
     """Rows that replace the target partitions touched by ``changes`` after merging them in.
 
-    Affected partitions are those the changes fall into plus those already
-    holding one of the changed keys (only key and partition columns of the
-    target are scanned to find them).  The caller writes the result with
-    dynamic partition overwrite.
+    The partition columns must follow from the key, so that all versions of a
+    row lie in one partition and none is left behind in another.  The caller
+    writes the result with dynamic partition overwrite.
     """
-    extra = [c for c in partition_by if c not in key]
-    touched_keys = changes.select(*key).distinct()
-    holding = join_null_safe(target.select(*key, *extra), touched_keys, key, "left_semi").select(*partition_by)
-    affected = changes.select(*partition_by).unionByName(holding).distinct()
+    affected = changes.select(*partition_by).distinct()
     current = join_null_safe(target, affected, list(partition_by), "left_semi")
     return latest_versions(current.unionByName(changes.select(*target.columns)), key)
 

@@ -146,20 +146,18 @@ def condition_transitions(readings: DataFrame) -> DataFrame:
         F.lead("norm").over(in_bucket).alias("_next"),
     )
     change = F.col("_prev").isNotNull() & (F.col("_prev") != F.col("norm"))
+    inner = marked.where(change).groupBy(F.col("_prev").alias("f"), F.col("norm").alias("t")).agg(F.count(F.lit(1)).alias("n"))
+    # Only the ends of each bucket meet in the window over a whole location.
     buckets = marked.groupBy(*LOCATION, "_bucket").agg(
         F.max(F.when(F.col("_prev").isNull(), F.col("norm"))).alias("_first"),
         F.max(F.when(F.col("_next").isNull(), F.col("norm"))).alias("_last"),
-        F.collect_list(F.when(change, F.struct(F.col("_prev").alias("f"), F.col("norm").alias("t")))).alias("_inner"),
     )
     buckets = buckets.withColumn("_prev_last", F.lag("_last").over(Window.partitionBy(*LOCATION).orderBy("_bucket")))
-    prev_last = F.col("_prev_last")
-    across = F.when(
-        prev_last.isNotNull() & (prev_last != F.col("_first")),
-        F.array(F.struct(prev_last.alias("f"), F.col("_first").alias("t"))),
-    ).otherwise(F.array().cast("array<struct<f:string,t:string>>"))
-    pairs = buckets.select(F.explode(F.concat(F.col("_inner"), across)).alias("p"))
-    return pairs.groupBy(F.col("p.f").alias("from_condition"), F.col("p.t").alias("to_condition")).agg(
-        F.count(F.lit(1)).alias("transitions")
+    across = buckets.where(F.col("_prev_last") != F.col("_first")).select(
+        F.col("_prev_last").alias("f"), F.col("_first").alias("t"), F.lit(1).cast("bigint").alias("n")
+    )
+    return inner.unionByName(across).groupBy(F.col("f").alias("from_condition"), F.col("t").alias("to_condition")).agg(
+        F.sum("n").alias("transitions")
     )
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,73 +51,46 @@ def approx_top_conditions(readings: DataFrame, support: float = 0.01) -> DataFra
     return counts.where(F.col("approx_count") >= F.lit(support) * total)
 
 
-def sigma_clipped_temperature(
-    readings: DataFrame, sigmas: float = 3.0, max_passes: int = 100, checkpoint_every: int = 1
-) -> DataFrame:
+def sigma_clipped_temperature(readings: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Monthly mean temperature per location after iterative 3-sigma clipping.
 
     Readings are first reduced to a histogram (group, value, count), exact
-    and usually far smaller than the readings, and hash-partitioned by group.
-    Each pass is window aggregates over a group's histogram: the mean and
-    population deviation of the kept values, then which values lie further
-    than ``sigmas`` deviations, then whether the group dropped anything.
-    Passes repeat until no group drops a value.  Each pass is cached, and
-    every ``checkpoint_every`` passes the lineage is cut with a checkpoint in
-    the shared checkpoint folder; the histogram keeps its partitioning by
-    group, so passes need no shuffle.
+    and usually far smaller than the readings.  A pass takes the mean and the
+    population deviation of each group and drops the values further than
+    ``sigmas`` deviations from the mean.  A group that drops nothing is
+    finished; only the others go into the next pass, so passes shrink and end
+    by themselves.  Each pass is written to the shared checkpoint folder.
     """
     group = [*LOCATION, "month"]
     by_group = Window.partitionBy(*group)
-    hist = lineage_cut(
+    rest = (
         observed(readings)
         .where(F.col("obs_date").isNotNull() & F.col("temp_c").isNotNull())
         .groupBy(*LOCATION, month_start("obs_date").alias("month"), F.col("temp_c").alias("x"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("kept", F.lit(True))
-        .withColumn("passes", F.lit(0))
+        .withColumn("removed", F.lit(0).cast("bigint"))
     )
-
-    def with_moments(h: DataFrame) -> DataFrame:
-        kept_n = F.when(F.col("kept"), F.col("n"))
-        h = (
-            h.withColumn("_total", F.sum(kept_n).over(by_group))
-            .withColumn("_s1", F.sum(kept_n * F.col("x")).over(by_group))
-            .withColumn("_s2", F.sum(kept_n * F.col("x") * F.col("x")).over(by_group))
-        )
-        mean = F.col("_s1") / F.col("_total")
-        return h.withColumn("m", mean).withColumn(
-            "s", F.sqrt(F.greatest(F.lit(0.0), F.col("_s2") / F.col("_total") - mean * mean))
-        )
-
-    previous = None
-    for pass_no in range(1, max_passes + 1):
-        flagged = with_moments(hist).withColumn(
-            "drop", F.col("kept") & (F.abs(F.col("x") - F.col("m")) > F.lit(sigmas) * F.col("s"))
+    finished = None
+    passes = 0
+    while finished is None or not rest.isEmpty():
+        total = F.sum("n").over(by_group)
+        moments = rest.withColumn("m", F.sum(F.col("n") * F.col("x")).over(by_group) / total)
+        distance = F.col("x") - F.col("m")
+        moments = moments.withColumn("s", F.sqrt(F.sum(F.col("n") * distance * distance).over(by_group) / total))
+        dropped = F.when(F.abs(distance) > F.lit(sigmas) * F.col("s"), F.col("n")).otherwise(0)
+        marked = lineage_cut(moments.withColumn("dropped", dropped).withColumn("now", F.sum("dropped").over(by_group)))
+        done = (
+            marked.where("now = 0")
+            .groupBy(*group)
+            .agg(
+                F.sum("n").cast("bigint").alias("kept"),
+                F.first("removed").alias("removed"),
+                F.lit(passes).alias("iterations"),
+                F.first("m").alias("clipped_mean"),
+                F.first("s").alias("clipped_std"),
+            )
         )
-        flagged = flagged.withColumn("_hit", F.max(F.col("drop").cast("int")).over(by_group))
-        step = flagged.select(
-            *group,
-            "x",
-            "n",
-            (F.col("kept") & ~F.col("drop")).alias("kept"),
-            (F.col("passes") + F.col("_hit")).alias("passes"),
-            "drop",
-            "m",
-            "s",
-        )
-        # Cached between passes; every few passes the lineage is cut with a reliable checkpoint.
-        hist = lineage_cut(step) if pass_no % checkpoint_every == 0 else step.persist(StorageLevel.MEMORY_AND_DISK)
-        if previous is not None:
-            previous.unpersist()
-        previous = hist
-        if hist.where("drop").isEmpty():
-            break
-
-    # The last pass dropped nothing, so its mean and deviation are those of the final set.
-    return hist.groupBy(*group).agg(
-        F.sum(F.when(F.col("kept"), F.col("n")).otherwise(0)).cast("bigint").alias("kept"),
-        F.sum(F.when(~F.col("kept"), F.col("n")).otherwise(0)).cast("bigint").alias("removed"),
-        F.max("passes").cast("int").alias("iterations"),
-        F.first("m").alias("clipped_mean"),
-        F.first("s").alias("clipped_std"),
-    )
+        finished = done if finished is None else finished.unionByName(done)
+        rest = marked.where("now > 0 AND dropped = 0").select(*group, "x", "n", (F.col("removed") + F.col("now")).alias("removed"))
+        passes += 1
+    return finished

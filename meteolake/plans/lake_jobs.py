@@ -6,20 +6,21 @@ checkpoint folder (``spark.checkpoint.dir``) and reads the result back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from meteolake.functions import utc_date
 from meteolake.operators import daily, merges, payloads
 from meteolake.operators.joins import join_null_safe
 from meteolake.plans.jobs import publish_reports, refine_current, refine_history
-from meteolake.schemas import BEST_WORST_DAYS, SILVER_COLUMNS, SILVER_HISTORY
+from meteolake.schemas import BEST_WORST_DAYS, SILVER_COLUMNS, SILVER_HISTORY, SILVER_READINGS
 from meteolake.session import lineage_cut, scratch_path
-from meteolake.sources.documents import refine_current_rows
+from meteolake.sources.documents import explode_current, has_reading, refine_current_rows, usable_payloads
 from meteolake.sources.landing import land_payloads
 from meteolake.sources.reports import read_report, write_report
-from meteolake.sources.silver import city_month_slice, read_silver, write_silver, write_tasks
+from meteolake.sources.silver import city_month_slice, read_silver, write_silver
 from meteolake.sources.tables import load_table, table_path
 from meteolake.streaming.replay import ordered_slices
 
@@ -43,17 +44,11 @@ def publish_reports_job(spark: SparkSession, root: str) -> DataFrame:
     return publish_reports(spark, table_path(root, "readings"), scratch_path(spark, "gold"))
 
 
-_SILVER_OF_LAKE: dict[tuple[str, str], str] = {}
-
-
 def silver_of_readings(spark: SparkSession, root: str) -> str:
-    """Folder of the partitioned silver copy of a lake's readings, written once per application."""
-    key = (spark.sparkContext.applicationId, root)
-    if key not in _SILVER_OF_LAKE:
-        dst = scratch_path(spark, "silver")
-        write_silver(load_table(spark, root, "readings").select(*SILVER_COLUMNS), dst)
-        _SILVER_OF_LAKE[key] = dst
-    return _SILVER_OF_LAKE[key]
+    """Folder of a new partitioned silver copy of a lake's readings."""
+    dst = scratch_path(spark, "silver")
+    write_silver(load_table(spark, root, "readings").select(*SILVER_COLUMNS), dst)
+    return dst
 
 
 def silver_round_trip(spark: SparkSession, root: str) -> DataFrame:
@@ -77,52 +72,59 @@ def refine_batches_replace_partitions(spark: SparkSession, root: str, runs: int
     """Refine landing batches in order, each replacing only the silver partitions it touches.
 
     Sequential per-batch overwrites leave, for every (city, obs_date)
-    partition, the rows of the last batch that wrote it.  The batches are
-    grouped into ``runs`` consecutive runs; inside a run that rule is applied
-    with one window per partition, and each run is written with dynamic
-    partition overwrite, so the table after the last run equals the table
-    after the last batch.
+    partition, the rows of the last batch that wrote it.  A batch without a
+    location or current object is skipped, as the daily job refuses it.  The
+    batches are grouped into ``runs`` consecutive runs; inside a run that
+    rule is applied by joining rows to the last batch of their partition, and
+    each run is written with dynamic partition overwrite, so the table after
+    the last run equals the table after the last batch.
     """
     dst = scratch_path(spark, "silver-batches")
     raw = load_table(spark, root, "raw_current")
-    rows = refine_current_rows(raw, keep=["batch_id"])
-    part_city = F.nullif(F.col("city"), F.lit(""))
-    # Batch ids only (a few per day of landing, read from one column), to cut the sequence into runs.
-    batch_ids = sorted(r[0] for r in raw.select("batch_id").distinct().collect())
+    usable = has_reading(explode_current(usable_payloads(raw), keep=["batch_id"])).select("batch_id").distinct()
+    rows = refine_current_rows(raw, keep=["batch_id"]).withColumn("city", F.nullif(F.col("city"), F.lit("")))
+    # Batch ids only (a few per day of landing), to cut the sequence into runs.
+    batch_ids = sorted(r[0] for r in usable.collect())
     step = max(1, -(-len(batch_ids) // runs))
     for start in range(0, len(batch_ids), step):
         chunk = batch_ids[start : start + step]
-        run_rows = rows.where(F.col("batch_id").between(chunk[0], chunk[-1]))
-        clustered = run_rows.repartition(write_tasks(spark), part_city, "obs_date")
-        last = F.max("batch_id").over(Window.partitionBy(part_city, "obs_date"))
-        winners = clustered.withColumn("_last", last).where(F.col("batch_id") == F.col("_last"))
-        write_silver(winners.select(*SILVER_COLUMNS), dst, mode="replace_partitions", cluster=False)
+        run_rows = lineage_cut(rows.where(F.col("batch_id").isin(chunk)))
+        last = run_rows.groupBy("city", "obs_date").agg(F.max("batch_id").alias("batch_id"))
+        winners = join_null_safe(run_rows, last, ["city", "obs_date", "batch_id"], "left_semi")
+        write_silver(winners.select(*SILVER_COLUMNS), dst, mode="replace_partitions")
     return read_silver(spark, dst)
 
 
-UPSERT_PARTITIONS = ("obs_date",)
+UPSERT_PARTITIONS = ("observed_day",)
+UPSERT_TABLE = T.StructType([*SILVER_READINGS.fields, T.StructField("observed_day", T.DateType())])
+
+
+def merge_readings(spark: SparkSession, dst: str, batch: DataFrame) -> None:
+    """Merge readings into the table at ``dst``: the latest processed_at of a key stays.
+
+    The table is keyed by (city, country, observed_at, source) and
+    partitioned by the UTC day of observed_at, which follows from the key; a
+    later version with another obs_date replaces the row all the same.
+    Merging a batch again changes nothing.
+    """
+    changes = batch.select(*SILVER_COLUMNS).withColumn("observed_day", utc_date("observed_at"))
+    target = _read_or_none(spark, dst)
+    if target is None:
+        write_silver(merges.latest_versions(changes), dst, partition_by=UPSERT_PARTITIONS)
+        return
+    merged = lineage_cut(merges.upsert_partitions(read_silver(spark, dst, UPSERT_TABLE), changes, UPSERT_PARTITIONS))
+    write_silver(merged, dst, mode="replace_partitions", partition_by=UPSERT_PARTITIONS)
 
 
 def upsert_silver_readings(spark: SparkSession, root: str, parts: int = 3) -> DataFrame:
     """Merge readings into a silver table as a change feed, batch by batch.
 
-    The table is keyed by (city, country, observed_at, source) and
-    partitioned by obs_date, so city text is stored as given.  Each batch is
-    merged into the partitions it touches (latest processed_at per key wins)
-    and written back with dynamic partition overwrite.  The second batch is
-    applied twice to show that a rerun changes nothing.
+    The second batch is applied twice, as after a failed run.
     """
     dst = scratch_path(spark, "silver-upsert")
-    readings = load_table(spark, root, "readings").select(*SILVER_COLUMNS)
-    batches = ordered_slices(readings, "processed_at", parts)
-    schedule = batches[:2] + batches[1:] if len(batches) > 1 else batches
-    for i, batch in enumerate(schedule):
-        if i == 0:
-            write_silver(merges.latest_versions(batch), dst, partition_by=UPSERT_PARTITIONS)
-            continue
-        target = read_silver(spark, dst)
-        merged = lineage_cut(merges.upsert_partitions(target, batch, UPSERT_PARTITIONS))
-        write_silver(merged, dst, mode="replace_partitions", partition_by=UPSERT_PARTITIONS)
+    batches = ordered_slices(load_table(spark, root, "readings"), "processed_at", parts)
+    for batch in batches[:2] + batches[1:] if len(batches) > 1 else batches:
+        merge_readings(spark, dst, batch)
     return read_silver(spark, dst)
 
 

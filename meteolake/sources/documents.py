@@ -112,14 +112,31 @@ def require_rows(docs: DataFrame) -> None:
 WEATHER_ELEMENTS = "array<struct<main string, description string>>"
 
 
+#: What refining reads of a history reading, for documents that can't become a VARIANT.
+_READING_FIELDS = (
+    "array<struct<dt:bigint,dt_iso:string,city_name:string,lat:double,lon:double,"
+    "main:struct<temp:double,humidity:double,pressure:double>,weather:array<struct<main:string,description:string>>>>"
+)
+
+
+def history_array(body: Column) -> Column:
+    """The readings of a history body as an array of VARIANT; NULL if it isn't one JSON array.
+
+    A document with a repeated key is valid JSON, yet no VARIANT; it is read
+    by the fields that refining needs.
+    """
+    known = F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
+    repeated_key = F.try_parse_json(body).isNull() & (json_value_count(body) == 1) & F.ltrim(body).startswith("[")
+    return F.coalesce(known, F.when(repeated_key, F.transform(F.from_json(body, _READING_FIELDS), F.to_variant_object)))
+
+
 def history_elements(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per reading element of each history body (column ``e``, a VARIANT).
 
     Bodies are JSON arrays; ``[]`` and unparseable bodies give no element.
     """
     keep = keep or []
-    arr = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
-    return docs.select(*keep, F.explode(arr).alias("e"))
+    return docs.select(*keep, F.explode(history_array(F.col("body"))).alias("e"))
 
 
 def _get(path: str, kind: str) -> Column:

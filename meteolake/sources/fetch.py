@@ -14,13 +14,16 @@ import sys
 
 import datetime as dt
 import time
+import http.client
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FETCH_RESULT = T.StructType(
@@ -42,7 +45,7 @@ def _get(url: str, timeout: float) -> tuple[int | None, str | None, str | None]:
     except urllib.error.HTTPError as exc:
         text = exc.read().decode("utf-8", errors="replace") if exc.fp is not None else None
         return exc.code, text, f"HTTP {exc.code}"
-    except (urllib.error.URLError, OSError, ValueError) as exc:
+    except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError) as exc:
         return None, None, type(exc).__name__
 
 
@@ -51,7 +54,7 @@ def _fetcher(url_template: str, timeout: float, retries: int, backoff: float):
         for batch in batches:
             out = []
             for row in batch.to_dict("records"):
-                url = url_template.format(**row)
+                url = url_template.format(**{name: urllib.parse.quote("" if value is None else str(value), safe="") for name, value in row.items()})
                 for attempt in range(retries + 1):
                     status, body, error = _get(url, timeout)
                     retryable = status is None or status == 429 or status >= 500
@@ -80,7 +83,7 @@ def fetch_conditions(
     retries: int = 1,
     backoff: float = 1.0,
 ) -> DataFrame:
-    """Fetch one document per location row; ``url_template`` is formatted with the row's columns.
+    """Fetch one document per location row; ``url_template`` is formatted with the row's columns, percent-encoded.
 
     ``concurrency`` bounds the number of tasks (and so of simultaneous
     requests).  Server errors, throttling and network failures are retried
@@ -89,6 +92,19 @@ def fetch_conditions(
     return locations.repartition(concurrency).mapInPandas(_fetcher(url_template, timeout, retries, backoff), FETCH_RESULT)
 
 
+def as_payloads(fetched: DataFrame, batch_id: str) -> DataFrame:
+    """Fetched documents as rows of the raw payload table, ready for landing as one batch."""
+    return fetched.select(
+        F.xxhash64("location_id", "fetched_at").alias("payload_id"),
+        F.lit(batch_id).alias("batch_id"),
+        F.col("fetched_at").alias("landed_at"),
+        "location_id",
+        "http_status",
+        "body",
+        "error",
+    )
+
+
 def fetch_active_locations(catalog: DataFrame, url_template: str, **options) -> DataFrame:
     """Fetch current conditions for every active catalog location."""
     active = catalog.where("active").select("location_id", "name", "region", "country", "lat", "lon")

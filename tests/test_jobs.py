@@ -79,6 +79,10 @@ def test_refine_batches_replace_partitions(spark, lake):
     rows = refine_current_rows(load_table(spark, lake, "raw_current"), keep=["batch_id"]).drop("processed_at").toPandas()
     part = [None if c is None or c == "" else c for c in rows["city"]]
     key = pd.Series([f"{p!r}|{d!r}" for p, d in zip(part, rows["obs_date"])], index=rows.index)
+    # A batch without any location or reading is refused by the job and replaces nothing.
+    usable = rows.drop(columns=["batch_id", "source"]).notna().any(axis=1).groupby(rows["batch_id"]).transform("any")
+    rows, key = rows[usable], key[usable]
+    part = [c for c, keep in zip(part, usable) if keep]
     last = rows["batch_id"].groupby(key).transform("max")
     expected = rows[rows["batch_id"] == last].copy()
     expected["city"] = [part[i] for i in range(len(part)) if rows["batch_id"].iloc[i] == last.iloc[i]]
