@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 FEATURES = 256
 #: Fitted values are calibrated in so many steps between -0.5 and 1.5.
@@ -51,7 +52,7 @@ def text_statistics(text: bytes) -> np.ndarray:
     )
 
 
-@F.arrow_udf("array<double>")
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
 def _statistics(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
         yield pa.array([text_statistics(text.as_py() or b"") for text in texts], pa.list_(pa.float64()))
@@ -116,7 +117,7 @@ def _fitted(mean: np.ndarray, spread: np.ndarray, weights: np.ndarray):
     return value(F.col("statistics"))
 
 
-def score_quality(rows: DataFrame, labels: DataFrame, ridge: float = 1e-3) -> DataFrame:
+def score_quality(rows: DataFrame, labels: DataFrame, ridge: float = 0.1) -> DataFrame:
     """``rows`` (doc_id, statistics) with a column score: the chance that a document is labelled 1.
 
     ``labels`` (doc_id, label) are those to learn from; all of them are used.
@@ -129,12 +130,12 @@ def score_quality(rows: DataFrame, labels: DataFrame, ridge: float = 1e-3) -> Da
         *(F.stddev_pop(F.col("statistics")[i]).alias(f"s{i}") for i in range(N_STATISTICS)),
     ).first()
     mean = np.array([value or 0.0 for value in moments[:N_STATISTICS]])
-    spread = np.array([value or 1.0 for value in moments[N_STATISTICS:]])
+    spread = np.array([value if value and value > 1e-6 else 1.0 for value in moments[N_STATISTICS:]])
     sums = _equations(labelled, mean, spread)
     if not len(sums):
         return rows.withColumn("score", F.lit(0.5))
     products, targets = sums[:, :-1], sums[:, -1]
-    weights = np.linalg.solve(products + ridge * max(1.0, products[-1, -1]) * np.eye(len(products)) / FEATURES, targets)
+    weights = np.linalg.solve(products + ridge * np.eye(len(products)), targets)
     fitted = _fitted(mean, spread, weights)
     step = F.least(F.greatest(F.floor((F.col("fitted") + 0.5) * (STEPS / 2)), F.lit(0)), F.lit(STEPS - 1)).cast("int")
     table = np.full((STEPS, 2), 0.0)

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meteolake.llm.membership import may_be_in
 from meteolake.llm.staging import staged
@@ -25,6 +26,7 @@ from meteolake.llm.staging import staged
 CORE = 32
 _PLACE_BITS = np.uint64(30)
 _BASE = 0x9E3779B97F4A7C15
+_SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 _STRETCHES = "doc_id long, start long, strings long, core long, content long, again boolean"
 
 
@@ -165,7 +167,7 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     return removed.groupBy("doc_id").agg(pieces.alias("pieces")).select("doc_id", _joined(F.col("pieces")).alias("spans"))
 
 
-@F.arrow_udf("array<struct<start:bigint,end:bigint>>")
+@F.arrow_udf(_SPANS)
 def _joined(column: pa.Array) -> pa.Array:
     rows = []
     for pieces in column:
@@ -183,13 +185,13 @@ def kept_bytes(text: bytes, spans: list[dict]) -> bytes:
     return b"".join(text[edges[at] : edges[at + 1]] for at in range(0, len(edges), 2))
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def _kept_sha256(texts: pa.Array, spans: pa.Array) -> pa.Array:
     pairs = zip(texts, spans.to_pylist(), strict=True)
     return pa.array([hashlib.sha256(kept_bytes(text.as_py(), own)).hexdigest() for text, own in pairs], pa.string())
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(T.BinaryType())
 def _kept(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array([kept_bytes(text.as_py(), own) for text, own in zip(texts, spans.to_pylist(), strict=True)], pa.binary())
 
@@ -210,7 +212,7 @@ def summarize_removal(docs: DataFrame, length: int = 100) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
     clean, others = _with_spans(docs, repeated_spans(docs, length))
     size, none = F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long")
-    own = F.coalesce("spans", F.array().cast("array<struct<start:bigint,end:bigint>>"))
+    own = F.coalesce("spans", F.array().cast(_SPANS))
     lost = F.aggregate(own, none, lambda total, span: total + span["end"] - span["start"])
     return clean.select("doc_id", size, none.alias("n_removed"), none.alias("n_spans"), F.sha2("text", 256).alias("kept_sha256")).union(
         others.select("doc_id", size, lost, F.size(own).cast("long"), _kept_sha256(F.col("text").cast("binary"), own))
@@ -224,5 +226,5 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     becomes a replacement character.
     """
     clean, others = _with_spans(docs, repeated_spans(docs, length))
-    cut = F.when(F.col("spans").isNotNull(), F.decode(_kept(F.coalesce(F.col("text"), F.lit("")).cast("binary"), F.coalesce("spans", F.array())), "UTF-8"))
+    cut = F.when(F.col("spans").isNotNull(), F.decode(_kept(F.coalesce(F.col("text"), F.lit("")).cast("binary"), F.coalesce("spans", F.array().cast(_SPANS))), "UTF-8"))
     return clean.union(others.withColumn("text", F.coalesce(cut, F.col("text"))).select(*docs.columns))
