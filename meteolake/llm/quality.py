@@ -141,8 +141,10 @@ def score_quality(rows: DataFrame, labels: DataFrame, ridge: float = 0.1) -> Dat
     table = np.full((STEPS, 2), 0.0)
     for row in labelled.withColumn("fitted", fitted).groupBy(step.alias("step")).agg(F.count("label").alias("n"), F.sum("label").alias("ones")).collect():
         table[row["step"]] = row["n"], row["ones"]
-    # Two rows at the overall share, spread over the steps, keep chances off 0 and 1 and fill empty steps.
+    # Two rows at the overall share, spread over the steps in use, keep chances off 0 and 1.
+    used = np.flatnonzero(table[:, 0])
     share = (table[:, 1].sum() + 1) / (table[:, 0].sum() + 2)
-    curve = isotonic(table[:, 0] + 2 / STEPS, table[:, 1] + 2 * share / STEPS)
+    known = isotonic(table[used, 0] + 2 / len(used), table[used, 1] + 2 * share / len(used))
+    curve = np.interp(np.arange(STEPS), used, known)
     chance = F.element_at(F.array(*(F.lit(float(value)) for value in curve)), step + 1)
     return rows.withColumn("fitted", fitted).withColumn("score", chance).drop("fitted")
