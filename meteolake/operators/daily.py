@@ -99,11 +99,6 @@ def rank_worst(daily: DataFrame) -> DataFrame:
     return daily.withColumn("rank_worst", F.row_number().over(Window.partitionBy(*LOCATION).orderBy(*_rank_order(False))))
 
 
-def shape_report(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Select, order and rename a report's output columns (``{source: output}``)."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in columns.items()])
-
-
 def keep_extremes(ranked: DataFrame) -> DataFrame:
     """Rows ranked first from either end."""
     return ranked.where((F.col("rank_best") == 1) | (F.col("rank_worst") == 1))

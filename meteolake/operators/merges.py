@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.operators.joins import join_null_safe
-from meteolake.schemas import SILVER_COLUMNS
 
 READING_KEY = ["city", "country", "observed_at", "source"]
 
@@ -147,7 +146,3 @@ def add_daily_sums(state: DataFrame, delta: DataFrame, keys: Sequence[str]) -> D
         .groupBy(*keys)
         .agg(F.sum("units").alias("units"), F.sum("n").alias("n"))
     )
-
-
-def silver_columns(df: DataFrame) -> DataFrame:
-    return df.select(*SILVER_COLUMNS)

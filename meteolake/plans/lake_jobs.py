@@ -17,7 +17,7 @@ from meteolake.operators.joins import join_null_safe
 from meteolake.plans.jobs import publish_reports, refine_current, refine_history
 from meteolake.schemas import BEST_WORST_DAYS, SILVER_COLUMNS, SILVER_HISTORY, SILVER_READINGS
 from meteolake.session import lineage_cut, scratch_path
-from meteolake.sources.documents import explode_current, has_reading, refine_current_rows, usable_payloads
+from meteolake.sources.documents import explode_current, flatten_current, has_reading, refine_current_rows, usable_payloads
 from meteolake.sources.landing import land_payloads
 from meteolake.sources.reports import read_report, write_report
 from meteolake.sources.silver import city_month_slice, read_silver, write_silver
@@ -213,8 +213,11 @@ def incremental_best_worst_days(spark: SparkSession, root: str, parts: int = 3)
 
 
 def unified_observations(spark: SparkSession, root: str) -> DataFrame:
-    """Readings refined from current payloads and from history documents, in one set."""
+    """Readings refined from current payloads and from history documents, in one set.
+
+    Payload documents with neither a location nor a reading are left out.
+    """
     from meteolake.operators.unify import unified_observations as unify
 
-    current = refine_current_rows(load_table(spark, root, "raw_current"))
-    return unify(current, load_table(spark, root, "raw_history"), load_table(spark, root, "locations"))
+    current = flatten_current(has_reading(explode_current(usable_payloads(load_table(spark, root, "raw_current")))))
+    return unify(current,load_table(spark, root, "raw_history"), load_table(spark, root, "locations"))

@@ -98,15 +98,6 @@ def has_reading(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("doc.location").isNotNull() | F.col("doc.current").isNotNull())
 
 
-def require_rows(docs: DataFrame) -> None:
-    """Raise before any write when no document carries a location or current object.
-
-    Stops at the first such row, so a healthy input costs one short job.
-    """
-    if has_reading(docs).isEmpty():
-        raise ValueError("no usable current-conditions document in the input")
-
-
 # ---- history documents -------------------------------------------------------
 
 WEATHER_ELEMENTS = "array<struct<main string, description string>>"

@@ -165,7 +165,9 @@ def test_unified_observations_cover_both_feeds(spark, lake):
     from meteolake.plans import lake_jobs
 
     got = lake_jobs.unified_observations(spark, lake).toPandas()
-    current = landed.current_rows(spark, lake).count()
+    raw = _table(lake, "raw_current")
+    docs = [doc for body in raw.body[(raw.http_status == 200) & raw.body.notna()] for doc in bf.current_docs(body)]
+    current = sum(isinstance(doc, dict) and any(isinstance(doc.get(part), dict) for part in ("location", "current")) for doc in docs)
     readings = sum(len(bf.history_elements(b)) for b in _table(lake, "raw_history").body)
     assert (got.source == "API").sum() == current
     assert (got.source == "History").sum() == readings
