@@ -3,9 +3,11 @@
 One-permutation hashing splits the hash range of a document's shingles into
 bins and keeps the least hash of each; an empty bin takes the value of the
 first filled bin in an order of its own (optimal densification).  Bands of
-bins are buckets.  In every bucket each document is a candidate with one hub
-only, so the number of pairs stays below documents times bands however large
-a group is.  Candidates are confirmed on their full shingle sets.
+bins are buckets, and documents that share one are candidates, which are
+confirmed on their full shingle sets.  Members of a bucket are first compared
+with one hub only.  Those that this links need no comparison with each other;
+further hubs follow until no candidates in different groups are left, so a
+large group costs one comparison for each member, not one for each pair.
 """
 
 from __future__ import annotations
@@ -24,8 +26,8 @@ from meteolake.llm.staging import staged
 
 BANDS, ROWS = 32, 6
 BINS = BANDS * ROWS
-#: Hubs are chosen by so many different orders, so that documents at a group's edge meet several.
-HUB_ORDERS = 4
+#: Each round may have so many times the hubs of the one before, so that their number grows with the logarithm of a bucket's size.
+MORE_HUBS = 8
 _MIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 _TO_LOWER = bytes(byte + 32 if 65 <= byte <= 90 else byte for byte in range(256))
 _FEATURES = "doc_id long, n_shingles long, content binary, buckets array<long>"
@@ -106,6 +108,81 @@ def _similar(a: str, b: str, shared: str, percent: int) -> str:
     return f"100 * {shared} >= {percent} * ({a} + {b} - {shared})"
 
 
+def _candidates(texts: DataFrame) -> DataFrame:
+    """(bucket, doc_id, n_shingles, n_common, weight, root) for every bucket with several of ``texts``.
+
+    The weight of a document is the size of all its buckets together, which
+    is highest for the text that most others were made from.  Each is its own
+    root, and all its shingles count as common at first.
+    """
+    members = texts.select(F.explode("buckets").alias("bucket"), "doc_id", "n_shingles")
+    shared = staged(members.groupBy("bucket").agg(F.count("doc_id").alias("size")).where("size > 1"), "shared")
+    members = staged(members.where(may_be_in(shared.select("bucket"), F.col("bucket"))).join(shared, "bucket"), "members")
+    weights = members.groupBy("doc_id").agg(F.sum("size").alias("weight"))
+    columns = ["bucket", "doc_id", "n_shingles", F.col("n_shingles").alias("n_common"), "weight", F.col("doc_id").alias("root")]
+    return staged(members.join(weights, "doc_id").select(*columns), "members")
+
+
+def _with_common(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``members`` with n_common counted: shingles of each that other members hold too.
+
+    Two documents share no more than the smaller count, which rules out most
+    copies with many edits of their own before they are compared.
+    """
+    own = sets.where(may_be_in(members.select("doc_id"), F.col("doc_id"))).select("doc_id", F.explode("shingles").alias("shingle"))
+    common = own.groupBy("shingle").agg(F.count("doc_id").alias("holders")).where("holders > 1")
+    counts = own.join(common, "shingle").groupBy("doc_id").agg(F.count("shingle").alias("n_common"))
+    return staged(members.drop("n_common").join(counts, "doc_id").select(*members.columns), "members")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``pairs`` (a, b) whose shingle sets are similar."""
+    sets = sets.where(may_be_in(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), F.col("doc_id")))
+    return (
+        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("a_set")), "a")
+        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("b_set")), "b")
+        .where(_similar("size(a_set)", "size(b_set)", "size(array_intersect(a_set, b_set))", percent))
+        .select("a", "b")
+    )
+
+
+def _roots(docs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """(node, root) for every one of ``texts`` that links lead from to a smaller doc_id.
+
+    A hub has met all members of its bucket and leaves it; a bucket whose
+    members are all in one group is done.
+    """
+    members = _candidates(texts)
+    sets = staged(_shingle_sets(docs, members.select("doc_id"), words), "sets")
+    compared = texts.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).where("false")
+    roots = texts.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("root")).where("false")
+    slots = 1
+    while not members.isEmpty():
+        first = F.min(F.struct((-F.col("weight")).alias("order"), "doc_id", "n_shingles", "n_common", "root"))
+        hubs = staged(members.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(slots)).alias("slot")).agg(first.alias("hub")).select("bucket", "hub"), "hubs")
+        pairs = staged(
+            members.join(hubs, "bucket")
+            .where("root <> hub.root")
+            .where(_similar("n_shingles", "hub.n_shingles", "least(n_common, hub.n_common)", percent))
+            .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"))
+            .distinct()
+            .join(compared, ["a", "b"], "left_anti"),
+            "pairs",
+        )
+        compared = compared.union(pairs)
+        found = staged(_confirmed(pairs, sets, percent), "found")
+        if not found.isEmpty():
+            roots = connected_components(roots.union(found).toDF("a", "b"))
+        left = members.join(hubs.select("bucket", "hub.doc_id"), ["bucket", "doc_id"], "left_anti").drop("root")
+        left = staged(left.join(roots, left["doc_id"] == roots["node"], "left").select(*left.columns, F.coalesce("root", "doc_id").alias("root")), "left")
+        mixed = left.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+        members = staged(left.join(mixed, "bucket", "left_semi"), "members")
+        if slots == 1:
+            members = _with_common(members, sets)
+        slots *= MORE_HUBS
+    return roots
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -127,31 +204,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         .select("content", "least.*"),
         "texts",
     )
-    members = texts.select(F.explode("buckets").alias("bucket"), F.struct("doc_id", "n_shingles").alias("member"))
-    order = F.xxhash64("member.doc_id", F.pmod("bucket", F.lit(HUB_ORDERS)))
-    hubs = staged(
-        members.groupBy("bucket")
-        .agg(F.min(F.struct(order.alias("order"), "member")).alias("hub"), F.count("member").alias("members"))
-        .where("members > 1")
-        .select("bucket", "hub.member"),
-        "hubs",
-    )
-    pairs = staged(
-        members.join(hubs.withColumnRenamed("member", "hub"), "bucket")
-        .where("member.doc_id <> hub.doc_id")
-        .where(_similar("member.n_shingles", "hub.n_shingles", "least(member.n_shingles, hub.n_shingles)", percent))
-        .select(F.col("member.doc_id").alias("a"), F.col("hub.doc_id").alias("b"))
-        .distinct(),
-        "pairs",
-    )
-    sets = staged(_shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), words), "sets")
-    links = (
-        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("a_set")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("b_set")), "b")
-        .where(_similar("size(a_set)", "size(b_set)", "size(array_intersect(a_set, b_set))", percent))
-        .select("a", "b")
-    )
-    roots = connected_components(links)
+    roots = _roots(docs, texts, words, percent)
     groups = staged(
         texts.join(roots, texts["doc_id"] == roots["node"], "left").select("content", F.coalesce("root", "doc_id").alias("component_id")),
         "groups",
