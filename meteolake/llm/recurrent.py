@@ -189,20 +189,33 @@ def known_words(texts: Sequence[Sequence[bytes]], share: float = 0.01, least: in
     return {word: number for number, word in enumerate(chosen, 1)}
 
 
-def train(texts: Sequence[bytes], labels: Sequence[int], prior: float, steps: int = 360, batch: int = 192, seed: int = 11) -> tuple:
-    """(vocabulary, parameters, slope, intercept) of a network that tells texts of label 1 from the others.
+def train(texts: Sequence[bytes], labels: Sequence[int], prior: float, **options: int) -> tuple:
+    """(vocabulary, parameters, slope, intercept) of a network; see :func:`train_with_threshold`."""
+    return train_with_threshold(texts, labels, prior, **options)[0]
+
+
+def train_with_threshold(
+    texts: Sequence[bytes], labels: Sequence[int], prior: float, steps: int = 360, batch: int = 192, seed: int = 11
+) -> tuple[tuple, float]:
+    """A network that tells texts of label 1 from the others, and the score from which a text counts as label 1.
+
+    The network is (vocabulary, parameters, slope, intercept).
 
     A text of label 1 may be harmless but for one passage.  After a first
-    third of the steps, only its highest windows count as examples.  A
-    quarter of the texts is left out of this and sets slope and intercept,
-    which turn a text's highest logit into a probability at the share
-    ``prior`` of label 1; if it has under 20 texts of a label, all texts do.
+    third of ``steps``, only its highest windows count as examples.  A
+    quarter of the texts is left out of this.  The learning rate falls over
+    ``steps``; training then goes on until the loss on that quarter stops
+    falling, and the parameters with the least loss are kept.  The quarter
+    also sets the threshold, and slope and intercept, which turn a text's
+    highest logit into a probability at the share ``prior`` of label 1.  If it
+    has under 20 texts of a label, all texts take its place, and training ends
+    after ``steps``.
     """
     draw = np.random.default_rng(seed)
     split = [words_of(text) for text in texts]
     labels = np.asarray(labels, np.float32)
     if not 0 < labels.sum() < len(labels):
-        return {}, new_network(0, draw), 0.0, float(np.log((prior + 1e-3) / (1 - prior + 1e-3)))
+        return ({}, new_network(0, draw), 0.0, float(np.log((prior + 1e-3) / (1 - prior + 1e-3)))), 1.0
     vocabulary = known_words(split)
     words = WordTable(vocabulary)
     parts = [windows_of(words.number(text), WINDOW) for text in split]
@@ -220,7 +233,17 @@ def train(texts: Sequence[bytes], labels: Sequence[int], prior: float, steps: in
     negative = np.flatnonzero((labels[owners] == 0) & fitted[owners])
     toxic = np.flatnonzero((labels[owners] == 1) & fitted[owners])
     positive = toxic
-    for step in range(steps if len(negative) and len(toxic) else 0):
+    aside = ~fitted if 20 <= labels[~fitted].sum() <= (~fitted).sum() - 20 else np.ones(len(texts), bool)
+    aside_windows = np.flatnonzero(aside[owners])
+    kept, least, waited, step = net, np.inf, 0, 0
+    while len(negative) and len(toxic):
+        if step >= steps // 3 and step % (steps // 6) == 0:
+            loss = calibrated_loss(best(aside_windows)[0][aside], labels[aside], prior)
+            waited += 1
+            if loss < 0.99 * least or aside.all():
+                kept, least, waited = dict(net), loss, 0
+            if step >= steps and (waited >= 2 or aside.all()):
+                break
         if step >= steps // 3 and step % (steps // 6) == 0:
             positive = best(toxic)[1]
             hard = best(negative)[1]
@@ -231,12 +254,32 @@ def train(texts: Sequence[bytes], labels: Sequence[int], prior: float, steps: in
             first, second = moments[name]
             first += 0.1 * (gradient - first)
             second += 0.01 * (gradient * gradient - second)
-            rate = 0.015 * (1 - 0.9 * step / steps)
+            rate = 0.015 * (1 - 0.9 * min(1, step / steps))
             first_now, second_now = first / (1 - 0.9 ** (step + 1)), second / (1 - 0.99 ** (step + 1))
             net[name] = (net[name] * (1 - 0.3 * rate) - rate * first_now / (np.sqrt(second_now) + 1e-7)).astype(np.float32)
+        step += 1
+    net = kept
     most = best(np.arange(len(windows)))[0]
-    held = ~fitted if 20 <= labels[~fitted].sum() <= (~fitted).sum() - 20 else np.ones(len(texts), bool)
-    return vocabulary, net, *calibrate(most[held], labels[held], prior)
+    slope, intercept = calibrate(most[aside], labels[aside], prior)
+    scores = _sigmoid(slope * most[aside].astype(np.float64) + intercept)
+    return (vocabulary, net, slope, intercept), best_threshold(scores, labels[aside])
+
+
+def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
+    """The threshold with the best balance (F1) of label 1 found and others spared, midway between two scores."""
+    order = np.argsort(-scores, kind="stable")
+    scores, hits = scores[order], np.cumsum(labels[order])
+    balance = 2 * hits / (np.arange(1, len(scores) + 1) + labels.sum())
+    below = np.append(scores[1:], 0.0)
+    last = int(np.argmax(np.where(scores > below, balance, -1)))
+    return float((scores[last] + below[last]) / 2)
+
+
+def calibrated_loss(logits: np.ndarray, labels: np.ndarray, prior: float) -> float:
+    """Mean log loss of the probabilities that :func:`calibrate` makes of ``logits``."""
+    slope, intercept = calibrate(logits, labels, prior)
+    signs = np.where(labels == 1, -1.0, 1.0)
+    return float(np.logaddexp(0, signs * (slope * logits + intercept)).mean())
 
 
 def calibrate(logits: np.ndarray, labels: np.ndarray, prior: float) -> tuple[float, float]:

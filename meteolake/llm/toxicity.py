@@ -16,8 +16,13 @@ from meteolake.llm.labelled import fitting_labels
 SLICE_BYTES = 4_000_000
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 1500, longest: int = 20_000) -> tuple:
-    """A network that tells documents labelled toxic (``labels``: doc_id, toxic) from others.
+def train_toxicity(docs: DataFrame, labels: DataFrame, **options: int) -> tuple:
+    """The network of :func:`train_toxicity_filter` alone."""
+    return train_toxicity_filter(docs, labels, **options)[0]
+
+
+def train_toxicity_filter(docs: DataFrame, labels: DataFrame, toxic_rows: int = 1500, longest: int = 20_000) -> tuple[tuple, float]:
+    """A network that tells documents labelled toxic (``labels``: doc_id, toxic) from others, and its best threshold.
 
     It is fitted on a bounded sample: ``toxic_rows`` documents labelled toxic
     and twice as many others, in the order of a hash of their ids, leaving out texts of
@@ -33,7 +38,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 1500, l
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.length("text") <= longest)
     sample = sorted(texts.select("doc_id", F.col("text").cast("binary"), "label").collect())
     prior = counts.get(1, 0) / max(1, sum(counts.values()))
-    return recurrent.train([bytes(row["text"]) for row in sample], [row["label"] for row in sample], prior)
+    return recurrent.train_with_threshold([bytes(row["text"]) for row in sample], [row["label"] for row in sample], prior)
 
 
 def toxicity(spark: SparkSession, text: Column, network: tuple) -> Column:
