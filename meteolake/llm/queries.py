@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.llm import (
+    alignment,
     decontamination,
     language_id,
+    line_dedup,
     near_duplicates,
     packing,
     pivot_search,
     quality,
+    ranked_search,
     repeated_spans,
     secret_scan,
     token_counts,
@@ -23,13 +26,20 @@ from meteolake.llm.labelled import fitting_labels, held_out
 from meteolake.llm.staging import staged
 from meteolake.sources.tables import load_table
 
-#: File in the folder named by TOKENIZER_DIR.
+#: Files in the folder named by TOKENIZER_DIR.
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+
+
+def tokenizer_path(name: str) -> str:
+    """Path of a tokenizer file."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def word_tokenizer() -> str:
     """Path of the word tokenizer."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    return tokenizer_path(WORD_TOKENIZER)
 
 
 def token_counts_per_document(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -122,3 +132,26 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document when strings of 100 bytes stay only where they first occur."""
     return repeated_spans.summarize_removal(load_table(spark, sf_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document when lines that three or more documents share stay only in the last."""
+    docs = load_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = line_dedup.with_kept_lines(docs, line_dedup.add_documents(docs))
+    return found.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("lines.kept", 256).alias("kept_sha256"))
+
+
+def best_documents_per_item(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return ranked_search.top_documents(load_table(spark, sf_dir, "documents"), load_table(spark, sf_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer lie over every document."""
+    docs = load_table(spark, sf_dir, "documents")
+    aligned = alignment.align_tokens(docs, tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_TOKENIZER))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    rows = staged(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"), "aligned")
+    return alignment.with_link_counts(rows).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

@@ -30,7 +30,7 @@ _WORD_THEN_MARKS = re.compile(rb"([A-Za-z\x80-\xff]*)([!-/:-@\[-`{-~]*)")
 _LATIN_END = "ɐ"
 
 
-def _letter_bytes() -> dict[str, int]:
+def letter_bytes() -> dict[str, int]:
     """Byte-level vocabularies write visible Latin-1 bytes as themselves and the others, in order, from U+0100 on."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [byte for byte in range(256) if byte not in visible]
@@ -62,7 +62,7 @@ def load_vocabulary(path: str) -> Vocabulary:
     merged = [ids["".join(pair)] for pair in settings["model"]["merges"]]
     if WORD_PATTERN not in splits or not suffix or merged != sorted(merged):
         raise ValueError(f"{path}: a tokenizer with word ends that splits texts at white space is needed")
-    letters = _letter_bytes()
+    letters = letter_bytes()
     ranks, whole, unproven = {}, {}, set()
     for entry, token in ids.items():
         word = bytes(letters[letter] for letter in entry.removesuffix(suffix))
