@@ -124,6 +124,11 @@ def json_value_count(text: Column | str) -> Column:
 
     The text is wrapped in brackets and read as an array, so two objects on
     separate lines are rejected (missing comma) and blank text counts 0.
+    Text that closes the bracket itself, such as ``{}] and more``, would end the
+    array early; it must also be readable as the value of an object, whose
+    brace it can't close as well.
     """
     values = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), "array<string>")
-    return F.when(values.isNotNull(), F.size(values))
+    member = F.from_json(F.concat(F.lit('{"v":'), _col(text), F.lit("}")), "map<string,string>")
+    whole = ~F.contains(_col(text), F.lit("]")) | (F.size(values) != 1) | member.isNotNull()
+    return F.when(values.isNotNull() & whole, F.size(values))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from meteolake.functions import energy_potential, stable_mean
 from meteolake.operators.climate import DAY, LOCATION
 from meteolake.operators.daily import OBSERVED_SOURCE, PREDICTED_SOURCE, observed_vs_predicted
+from meteolake.operators.joins import join_null_safe
 
 
 def _paired(readings: DataFrame) -> DataFrame:
@@ -31,6 +32,32 @@ def forecast_error_by_location(readings: DataFrame) -> DataFrame:
     )
 
 
+def forecast_error_by_lead_time(readings: DataFrame) -> DataFrame:
+    """Error of predictions per country and number of whole days from issue to the predicted time.
+
+    A prediction that was refined again, and so differs in processed_at only,
+    is one prediction, issued when it was first processed; lead_days is
+    negative if that was after the predicted time.  Each is compared with the
+    observed daily mean of its location and day, and left out without one.
+    """
+    key = [name for name in readings.columns if name != "processed_at"]
+    potential = energy_potential("temp_c", "humidity_pct")
+    issued = (
+        readings.where((F.col("source") == PREDICTED_SOURCE) & F.col("observed_at").isNotNull() & potential.isNotNull())
+        .groupBy(*key)
+        .agg(F.min("processed_at").alias("issued_at"))
+    )
+    ahead = F.unix_micros("observed_at") - F.unix_micros("issued_at")
+    predictions = issued.select(*DAY, F.floor(ahead / F.lit(86_400_000_000)).cast("int").alias("lead_days"), potential.alias("potential"))
+    observed = observed_vs_predicted(readings).where(F.col("observed").isNotNull()).select(*DAY, "observed")
+    error = F.col("observed") - F.col("potential")
+    return (
+        join_null_safe(predictions, observed, DAY)
+        .groupBy("country", "lead_days")
+        .agg(F.count(F.lit(1)).alias("predictions"), F.avg(F.abs(error)).alias("mae"), F.avg(error).alias("bias"))
+    )
+
+
 def prediction_calibration(readings: DataFrame) -> DataFrame:
     """Least-squares line observed = intercept + slope * predicted, and r², per country."""
     o, p = F.col("observed"), F.col("predicted")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteolake.operators import climate, forecast, quality, series, sketches
+from meteolake.operators import climate, forecast, places, quality, series, sketches
 from meteolake.sources.tables import load_table
 
 
@@ -182,3 +182,13 @@ def climate_clusters(spark: SparkSession, root: str) -> DataFrame:
     from meteolake.operators.clusters import climate_clusters as cluster
 
     return cluster(_readings(spark, root))
+
+
+def forecast_error_by_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    """How the error of predictions grows with the days they look ahead, per country."""
+    return forecast.forecast_error_by_lead_time(_readings(spark, root))
+
+
+def link_readings_to_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """All readings with the catalog location that each belongs to."""
+    return places.link_to_catalog(_readings(spark, root), load_table(spark, root, "locations"))

@@ -55,6 +55,19 @@ SILVER_READINGS = T.StructType(
 )
 SILVER_COLUMNS = [f.name for f in SILVER_READINGS.fields]
 
+# Raw payload table: one answer of the weather API per row.
+RAW_PAYLOADS = T.StructType(
+    [
+        T.StructField("payload_id", T.LongType()),
+        T.StructField("batch_id", T.StringType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("location_id", T.LongType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
+
 # Silver table of refined history readings: one row per reading and condition.
 SILVER_HISTORY = T.StructType(
     [
