@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from meteolake.llm.components import connected_components
 from meteolake.llm.membership import may_be_in
 from meteolake.llm.staging import staged
+from meteolake.llm.words import slices
 
 BANDS, ROWS = 32, 6
 BINS = BANDS * ROWS
@@ -79,7 +80,7 @@ def bucket_keys(shingles: np.ndarray, orders: np.ndarray) -> np.ndarray:
 def _features(docs: DataFrame, words: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         orders = bin_orders()
-        for batch in batches:
+        for batch in slices(batches):
             sizes, contents, buckets = [], [], []
             for text in batch["text"]:
                 shingles = shingle_hashes(text.as_py() or b"", words)
@@ -96,7 +97,7 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """Shingles of the documents in ``wanted`` and of a few others, found without moving any text."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [shingle_hashes(text.as_py() or b"", words).view(np.int64) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
 

@@ -24,12 +24,15 @@ from meteolake.llm import (
 )
 from meteolake.llm.labelled import fitting_labels, held_out
 from meteolake.llm.staging import staged
+from meteolake.session import checkpoint_root
 from meteolake.sources.tables import load_table
 
 #: Files in the folder named by TOKENIZER_DIR.
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
+#: Folder below the checkpoint folder.
+SECRET_LEDGER = "secret-ledger"
 
 
 def tokenizer_path(name: str) -> str:
@@ -78,9 +81,14 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secrets_per_document(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, counts and places of secrets in its text, each different text being scanned once."""
+    """Per document, counts and places of secrets in its text.
+
+    The ledger of scanned texts stays in the shared checkpoint folder, so a
+    later run scans only texts that no earlier one has seen.
+    """
     docs = load_table(spark, sf_dir, "documents")
-    found = secret_scan.findings_by_document(docs, secret_scan.scan_unseen(docs))
+    ledger = secret_scan.update_ledger(docs, f"{checkpoint_root(spark).rstrip('/')}/{SECRET_LEDGER}")
+    found = secret_scan.findings_by_document(docs, ledger)
     spans = F.array_join(
         F.transform("findings", lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ","
     )

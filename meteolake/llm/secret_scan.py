@@ -12,8 +12,19 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from meteolake.sources.commits import RUN, commit, new_run, read_runs
 
 FINDINGS = "array<struct<start:bigint,kind:string,end:bigint>>"
+_FINDING = T.StructType([T.StructField("start", T.LongType()), T.StructField("kind", T.StringType()), T.StructField("end", T.LongType())])
+_LEDGER = T.StructType(
+    [
+        T.StructField("blob_id", T.StringType()),
+        T.StructField("rules_version", T.IntegerType()),
+        T.StructField("findings", T.ArrayType(_FINDING)),
+    ]
+)
 
 
 class Rule(NamedTuple):
@@ -32,6 +43,10 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
 )
+#: Matches whose places are added up at once.
+BLOCK = 200
+#: Parts into which the documents of one text are split for a join.
+SALTS = 8
 #: Raise this with every change of the rules, so that known texts are scanned again.
 RULES_VERSION = 1
 
@@ -51,7 +66,8 @@ def _matches(text: Column, rule: Rule, place: int) -> Column:
         else F.transform(sizes, lambda size: size >= rule.least)
     )
     parts = F.arrays_zip(gaps.alias("gap"), sizes.alias("size"), long_enough.alias("good"))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<start:bigint,place:int,end:bigint>>").alias("found"))
+    none = F.array().cast("array<struct<start:bigint,place:int,end:bigint>>")
+    start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("found"))
 
     def step(state: Column, part: Column) -> Column:
         begin = state["at"] + part["gap"]
@@ -59,8 +75,22 @@ def _matches(text: Column, rule: Rule, place: int) -> Column:
         finding = F.struct(begin.alias("start"), F.lit(place).alias("place"), end.alias("end"))
         return F.struct(end.alias("at"), F.when(part["good"], F.concat(state["found"], F.array(finding))).otherwise(state["found"]).alias("found"))
 
-    found = F.aggregate(parts, start, step, lambda state: state["found"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(start["found"])
+    def join(state: Column, block: Column) -> Column:
+        moved = F.transform(
+            block["found"],
+            lambda one: F.struct((one["start"] + state["at"]).alias("start"), one["place"].alias("place"), (one["end"] + state["at"]).alias("end")),
+        )
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["found"], moved).alias("found"))
+
+    def in_blocks(parts: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK))
+        return F.transform(firsts, lambda first: F.aggregate(F.slice(parts, first, BLOCK), start, step))
+
+    # Adding to an array copies it, so findings are gathered in blocks, and the blocks then joined.
+    # The array of one array lets the blocks share the matches instead of finding them again.
+    blocks = F.flatten(F.transform(F.array(parts), in_blocks))
+    found = F.aggregate(blocks, start, join, lambda state: state["found"])
+    return F.when(text.rlike(rule.pattern), found).otherwise(none)
 
 
 def find_secrets(text: Column) -> Column:
@@ -92,14 +122,30 @@ def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     )
 
 
+def update_ledger(docs: DataFrame, path: str) -> DataFrame:
+    """Scan the texts of ``docs`` that the ledger at ``path`` lacks, add them to it and return all of it.
+
+    A run that stops leaves the ledger as it was.  Two runs at a time may scan
+    a text twice; each text is returned once.
+    """
+    spark = docs.sparkSession
+    known = read_runs(spark, path, "findings", _LEDGER)
+    run = new_run()
+    scan_unseen(docs, known).write.parquet(f"{path}/findings/{RUN}={run}")
+    commit(spark, path, run)
+    return read_runs(spark, path, "findings", _LEDGER).dropDuplicates(["blob_id", "rules_version"])
+
+
 def findings_by_document(docs: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every row of ``docs`` (doc_id, text) as (doc_id, blob_id, findings), with the current rules' findings.
 
-    Only texts with findings are joined, so documents without any, however
-    many share a text, cost nothing more than their row.
+    Only texts with findings are joined.  Documents that share a text are
+    spread over several tasks.
     """
     found = ledger.where((F.col("rules_version") == RULES_VERSION) & (F.size("findings") > 0)).select("blob_id", "findings")
-    rows = docs.select("doc_id", blob_id(F.col("text")).alias("blob_id")).join(found, "blob_id", "left")
+    found = found.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt")
+    rows = docs.select("doc_id", blob_id(F.col("text")).alias("blob_id"), salt).join(found, ["blob_id", "salt"], "left")
     return rows.select("doc_id", "blob_id", F.coalesce("findings", F.array().cast(FINDINGS)).alias("findings"))
 
 
