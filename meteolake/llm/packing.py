@@ -70,7 +70,12 @@ def harmonic_pack(lengths: Sequence[int], capacity: int) -> list[tuple[int, int,
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 2, block_tokens: int = 8_000_000
+    docs: DataFrame,
+    tokenizer_path: str,
+    capacity: int = 4096,
+    end_id: int = 2,
+    block_tokens: int = 8_000_000,
+    known_words: int = 700_000,
 ) -> DataFrame:
     """Pack the texts of ``docs`` (doc_id, text) into sequences of ``capacity`` tokens.
 
@@ -79,13 +84,14 @@ def pack_documents(
     length in it, its ids (little-endian 32-bit), the document's tokens, the
     sequence and the offset there.  A document that lies in ``docs`` twice is
     packed twice; other columns are not read.  Workers pack blocks of about
-    ``block_tokens`` tokens, which bounds their memory.
+    ``block_tokens`` tokens and remember the ids of about ``known_words``
+    words, which bounds their memory.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(load_vocabulary(tokenizer_path)))
     end = end_id.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkTokens(shared.value)
+        encoder = ChunkTokens(shared.value, known_words)
         next_sequence = TaskContext.get().partitionId() * SEQUENCES_PER_TASK
         doc_ids, tokens, held = [], [], 0
 
