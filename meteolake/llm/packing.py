@@ -113,7 +113,7 @@ def pack_documents(
             return pa.RecordBatch.from_arrays(columns, names=[field.split()[0] for field in PIECES.split(", ")])
 
         for batch in batches:
-            encoded = encoder.encode(text.as_py() or b"" for text in batch["text"])
+            encoded = encoder.encode((text.as_py() or b"" for text in batch["text"]), min(4_000_000, 10 * known_words))
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
                 doc_ids.append(doc_id)
                 tokens.append(ids + end)
