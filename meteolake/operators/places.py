@@ -16,7 +16,8 @@ def great_circle(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) ->
     """Distance between two points on a sphere as the angle between them, in radians; NULL without coordinates."""
     lat_a, lon_a, lat_b, lon_b = (F.radians(part) for part in (lat_a, lon_a, lat_b, lon_b))
     half = F.pow(F.sin((lat_b - lat_a) / 2), 2) + F.cos(lat_a) * F.cos(lat_b) * F.pow(F.sin((lon_b - lon_a) / 2), 2)
-    return 2 * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+    # Rounding may lift the half chord of opposite points above 1.
+    return F.when(~F.isnan(half), 2 * F.asin(F.sqrt(F.when(half > 1, 1.0).otherwise(half))))
 
 
 def link_to_catalog(readings: DataFrame, locations: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ checkpoint folder (``spark.checkpoint.dir``) and reads the result back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,9 +16,10 @@ from pyspark.sql.utils import AnalysisException
 from meteolake.functions import utc_date
 from meteolake.operators import daily, merges, payloads
 from meteolake.operators.joins import join_null_safe
-from meteolake.plans.jobs import publish_reports, refine_current, refine_history
+from meteolake.plans.jobs import publish_reports, refine_current, refine_history, validate_silver
 from meteolake.schemas import BEST_WORST_DAYS, SILVER_COLUMNS, SILVER_HISTORY, SILVER_READINGS
 from meteolake.session import lineage_cut, scratch_path
+from meteolake.sources.areas import read_near, write_by_area
 from meteolake.sources.documents import explode_current, flatten_current, has_reading, refine_current_rows, usable_payloads
 from meteolake.sources.landing import land_payloads
 from meteolake.sources.reports import read_report, write_report
@@ -61,6 +64,32 @@ def silver_city_month_slice(spark: SparkSession, root: str, city: str = "Valmora
     return city_month_slice(read_silver(spark, silver_of_readings(spark, root)), city, month)
 
 
+def readings_near_place(
+    spark: SparkSession,
+    root: str,
+    place: str = "Valmora",
+    km: float = 1000,
+    first: dt.date = dt.date(2025, 6, 1),
+    last: dt.date = dt.date(2025, 8, 31),
+) -> DataFrame:
+    """Readings taken around a catalog place in one season, from silver laid out by area; none if the place has no coordinates.
+
+    Of several places with the name, the one with the lowest location_id is the centre.
+    """
+    silver = scratch_path(spark, "silver-by-area")
+    write_by_area(load_table(spark, root, "readings"), silver)
+    named = load_table(spark, root, "locations").where((F.col("name") == place) & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    centre = named.orderBy("location_id").select("lat", "lon").first()
+    if centre is None:
+        return spark.createDataFrame([], SILVER_READINGS)
+    return read_near(spark, silver, *centre, km, first, last)
+
+
+def validate_silver_job(spark: SparkSession, root: str) -> DataFrame:
+    """Check all readings, set failing ones aside, and return the failures per rule and source."""
+    return validate_silver(spark, table_path(root, "readings"), scratch_path(spark, "validation"))
+
+
 def report_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Publish the best/worst days report as CSV and read it back with its schema."""
     dst = scratch_path(spark, "report-csv")

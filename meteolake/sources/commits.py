@@ -54,7 +54,12 @@ def current_runs(spark: SparkSession, root: str) -> list[str]:
 
 def commit(spark: SparkSession, root: str, run: str, replaces: Iterable[str] = (), details: str | None = None) -> None:
     """Make ``run`` count, and the runs in ``replaces`` no longer, in one step."""
-    spark.createDataFrame([Commit(run, list(replaces), details)], _LOG).coalesce(1).write.mode("append").parquet(f"{root}/log")
+    commit_all(spark, root, [Commit(run, list(replaces), details)])
+
+
+def commit_all(spark: SparkSession, root: str, commits: list[Commit]) -> None:
+    """Add several commits in one step: a reader sees all of them or none."""
+    spark.createDataFrame(commits, _LOG).coalesce(1).write.mode("append").parquet(f"{root}/log")
 
 
 def read_runs(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
