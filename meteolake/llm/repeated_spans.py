@@ -24,6 +24,8 @@ from meteolake.llm.membership import may_be_in
 from meteolake.llm.staging import staged
 
 CORE = 32
+#: Strings next to each other that are ruled out together.
+NEIGHBOURS = 8
 _PLACE_BITS = np.uint64(30)
 _BASE = 0x9E3779B97F4A7C15
 _SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
@@ -55,13 +57,10 @@ def powers_up_to(size: int) -> tuple[np.ndarray, np.ndarray]:
     )
 
 
-def stretches(text: bytes, length: int, powers: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, ...]:
-    """Runs of strings with one anchor: first start, number of strings, hash of the core and of the whole run."""
-    count = len(text) - length + 1
-    if count < 1:
-        return (np.zeros(0, np.int64),) * 4
-    hashes = Hashes(text, powers)
-    places = np.arange(len(text) - CORE + 1)
+def anchored(hashes: Hashes, size: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all cores of a text of ``size`` bytes, and the place of the anchor of each of its strings."""
+    count = size - length + 1
+    places = np.arange(size - CORE + 1)
     cores = hashes.of(places, places + CORE)
     # The place makes every value unique; among equal cores the first wins, in all copies alike.
     keys = (cores >> _PLACE_BITS << _PLACE_BITS) | places.astype(np.uint64)
@@ -72,7 +71,16 @@ def stretches(text: bytes, length: int, powers: tuple[np.ndarray, np.ndarray]) -
     ahead = np.minimum.accumulate(blocks, axis=1).ravel()
     behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     least = np.minimum(behind[:count], ahead[width - 1 : width - 1 + count])
-    anchors = (least & np.uint64((1 << int(_PLACE_BITS)) - 1)).astype(np.int64)
+    return cores, (least & np.uint64((1 << int(_PLACE_BITS)) - 1)).astype(np.int64)
+
+
+def stretches(text: bytes, length: int, powers: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Runs of strings with one anchor: first start, number of strings, hash of the core and of the whole run."""
+    count = len(text) - length + 1
+    if count < 1:
+        return (np.zeros(0, np.int64),) * 4
+    hashes = Hashes(text, powers)
+    cores, anchors = anchored(hashes, len(text), length)
     starts = np.flatnonzero(np.diff(anchors, prepend=-1))
     sizes = np.diff(starts, append=count)
     return starts, sizes, cores[anchors[starts]].view(np.int64), hashes.of(starts, starts + sizes + length - 1).view(np.int64)
@@ -113,20 +121,58 @@ def _all_stretches(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(find, _STRETCHES)
 
 
-def _single_strings(docs: DataFrame, length: int) -> DataFrame:
-    """(doc_id, start, content) of each string in the runs listed in the column ``runs``."""
+def _neighbours(windows: DataFrame, length: int) -> DataFrame:
+    """The strings of the runs in ``windows``, up to NEIGHBOURS of them in a row.
+
+    Neighbours lie at the same places around their anchor in every copy, and
+    ``shared`` is the hash of the bytes that all of them have in common.  If
+    these bytes occur once in the corpus, so does each of the strings.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = _Powers()
         for batch in batches:
-            for doc_id, text, runs in zip(batch["doc_id"].to_pylist(), batch["text"], batch["runs"].to_pylist(), strict=True):
-                body = text.as_py()
-                starts = np.sort(np.concatenate([np.arange(run["start"], run["start"] + run["strings"]) for run in runs]))
-                content = Hashes(body, powers.up_to(len(body) + 1)).of(starts, starts + length).view(np.int64)
-                columns = [pa.array([doc_id] * len(starts), pa.int64()), pa.array(starts), pa.array(content), pa.array(seen_before(content))]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "content", "again"])
-
-    return docs.mapInArrow(find, "doc_id long, start long, content long, again boolean")
+            for first in range(0, len(batch), 1000):
+                part = batch.slice(first, 1000)
+                run_starts, texts = part["runs"].flatten().flatten()
+                texts = texts.to_pylist()
+                body, sizes = b"".join(texts), np.fromiter(map(len, texts), np.int64, len(texts))
+                counts = sizes - length + 1
+                run = np.repeat(np.arange(len(texts)), counts)
+                inner = np.arange(len(run)) - (np.cumsum(counts) - counts)[run]
+                at = (np.cumsum(sizes) - sizes)[run] + inner
+                hashes = Hashes(body, powers.up_to(len(body) + 1))
+                anchors = anchored(hashes, len(body), length)[1][at]
+                group = (anchors - at) // NEIGHBOURS
+                heads = np.flatnonzero((np.diff(run, prepend=-1) != 0) | (np.diff(group, prepend=-1) != 0))
+                last = (anchors - group * NEIGHBOURS)[heads]
+                shared = hashes.of(last, last - NEIGHBOURS + 1 + length).view(np.int64)
+                content = hashes.of(at, at + length).view(np.int64)
+                docs = np.repeat(np.arange(len(part)), part["runs"].value_lengths().to_numpy(zero_copy_only=False))[run]
+                order = np.lexsort((content, docs))
+                again = np.zeros(len(order), bool)
+                again[order[1:]] = (np.diff(content[order]) == 0) & (np.diff(docs[order]) == 0)
+                edges = pa.array(np.append(heads, len(run)), pa.int32())
+                columns = [
+                    part["doc_id"].take(pa.array(docs[heads])),
+                    pa.array(run_starts.to_numpy(zero_copy_only=False)[run[heads]] + inner[heads]),
+                    pa.array(shared),
+                    pa.ListArray.from_arrays(edges, pa.array(content)),
+                    pa.ListArray.from_arrays(edges, pa.array(again)),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "shared", "content", "again"])
+
+    return windows.mapInArrow(find, "doc_id long, start long, shared long, content array<long>, again array<boolean>")
+
+
+def _single_strings(windows: DataFrame, length: int) -> DataFrame:
+    """(doc_id, start, content, again) of the strings in ``windows`` that may occur more than once."""
+    found = _neighbours(windows, length)
+    recurring = found.groupBy("shared").agg(F.count("shared").alias("n")).where("n > 1").select("shared")
+    each = found.where(may_be_in(recurring, F.col("shared"))).select(
+        "doc_id", "start", F.posexplode(F.arrays_zip("content", "again")).alias("place", "string")
+    )
+    return each.select("doc_id", (F.col("start") + F.col("place")).alias("start"), "string.content", "string.again")
 
 
 def _with_first(rows: DataFrame) -> DataFrame:
@@ -154,10 +200,13 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     different = runs.where("NOT later")
     edges = staged(different.groupBy("core").agg(F.count("core").alias("n")).where("n > 1").select("core"), "edges")
     open_runs = staged(
-        different.join(edges, "core").groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("runs")), "open_runs"
+        different.join(edges, "core").groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "strings"))).alias("runs")), "open_runs"
     )
     asked = texts.where(may_be_in(open_runs.select("doc_id"), F.col("doc_id"))).join(open_runs, "doc_id")
-    single = staged(_single_strings(asked, length), "strings")
+    # Only the text of the runs is kept, so that whole texts are moved once.
+    passages = F.expr(f"transform(runs, run -> struct(run.start AS start, substring(text, int(run.start + 1), int(run.strings + {length - 1})) AS text))")
+    windows = staged(asked.select("doc_id", passages.alias("runs")), "windows")
+    single = staged(_single_strings(windows, length), "strings")
     recurring = single.groupBy("content").agg(F.count("content").alias("n")).where("n > 1").select("content")
     single = staged(single.where(may_be_in(recurring, F.col("content"))), "recurring")
     later = _with_first(single).where("again OR doc_id > first").select("doc_id", "start", F.lit(1).cast("long").alias("strings"))
