@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.llm import decontamination, near_duplicates, packing, secret_scan, toxicity
-from meteolake.llm.queries import word_tokenizer
+from meteolake.llm.queries import secret_ledger, word_tokenizer
 from meteolake.llm.staging import staged
 from meteolake.sources.tables import load_table
 
@@ -56,8 +56,11 @@ def remove_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir:
 
 
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with secrets in their texts replaced; null texts stay null."""
-    return secret_scan.redact_documents(docs)
+    """All documents, with secrets in their texts replaced; null texts stay null.
+
+    Texts that the ledger knows from earlier runs aren't scanned again.
+    """
+    return secret_scan.redact_documents(docs, secret_scan.update_ledger(docs, secret_ledger(spark)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

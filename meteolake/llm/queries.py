@@ -80,6 +80,11 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def secret_ledger(spark: SparkSession) -> str:
+    """Folder of the ledger of texts scanned for secrets, which later runs go on with."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{SECRET_LEDGER}"
+
+
 def secrets_per_document(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, counts and places of secrets in its text.
 
@@ -87,7 +92,7 @@ def secrets_per_document(spark: SparkSession, sf_dir: str) -> DataFrame:
     later run scans only texts that no earlier one has seen.
     """
     docs = load_table(spark, sf_dir, "documents")
-    ledger = secret_scan.update_ledger(docs, f"{checkpoint_root(spark).rstrip('/')}/{SECRET_LEDGER}")
+    ledger = secret_scan.update_ledger(docs, secret_ledger(spark))
     found = secret_scan.findings_by_document(docs, ledger)
     spans = F.array_join(
         F.transform("findings", lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ","
