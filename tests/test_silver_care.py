@@ -15,6 +15,7 @@ from meteolake.plans import jobs, lake_jobs
 from meteolake.schemas import SILVER_COLUMNS, SILVER_READINGS
 from meteolake.sources import areas
 from meteolake.sources.documents import refine_current_rows
+from meteolake.sources.silver import write_silver
 from meteolake.sources.tables import table_path
 from meteolake.streaming import compaction
 from tests.oracle import assert_same_rows
@@ -161,3 +162,18 @@ def test_large_partitions_keep_several_files(spark, tmp_path):
     compaction.merge_parts(spark, silver, file_bytes=size // 4)
     ((readings, files),) = compaction.partition_files(spark, silver).select("readings", "files").collect()
     assert readings == 6000 and 2 <= files <= 4
+
+
+def _tasks_and_files(spark, silver):
+    files = spark.read.parquet(silver).select("city", "obs_date", F.col("_metadata.file_name").alias("file")).distinct()
+    rows = files.select("city", "obs_date", F.substring_index("file", "-", 2).alias("task")).collect()
+    return len({row.task for row in rows}), len(rows), len({(row.city, row.obs_date) for row in rows})
+
+
+def test_many_small_partitions_are_written_by_many_tasks(spark, tmp_path):
+    days = spark.range(40).selectExpr("'Aa' AS city", "date_add(DATE'2024-01-01', CAST(id AS int)) AS obs_date", "id AS n")
+    merging = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    write_silver(days, str(tmp_path / "silver"))
+    tasks, files, partitions = _tasks_and_files(spark, str(tmp_path / "silver"))
+    assert tasks > 8 and files == partitions == 40
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == merging
