@@ -18,6 +18,7 @@ from meteolake.sources.documents import refine_current_rows
 from meteolake.sources.silver import write_silver
 from meteolake.sources.tables import table_path
 from meteolake.streaming import compaction
+from meteolake.streaming.jobs import ingest_current
 from tests.oracle import assert_same_rows
 
 
@@ -177,3 +178,12 @@ def test_many_small_partitions_are_written_by_many_tasks(spark, tmp_path):
     tasks, files, partitions = _tasks_and_files(spark, str(tmp_path / "silver"))
     assert tasks > 8 and files == partitions == 40
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == merging
+
+
+def test_a_micro_batch_is_written_by_many_tasks(spark, tmp_path):
+    # Made-up payloads, one for each of 40 days.
+    body = """concat('{"location": {"name": "Aa"}, "current": {"last_updated": "', date_add(DATE'2024-01-01', CAST(id AS int)), ' 10:00"}}')"""
+    spark.range(40).selectExpr(body).coalesce(1).write.text(str(tmp_path / "landing"))
+    ingest_current(spark, *(str(tmp_path / name) for name in ("landing", "silver", "checkpoint")))
+    tasks, files, partitions = _tasks_and_files(spark, str(tmp_path / "silver"))
+    assert tasks > 8 and files == partitions == 40
