@@ -52,7 +52,10 @@ def remove_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir:
     benchmark = load_table(spark, sf_dir, "benchmark")
     clean = decontamination.remove_benchmark_passages(docs, benchmark, whole_documents=True, shortest=SHORTEST_ITEM)
     phrases = benchmark.where(F.regexp_count("text", F.lit(_WORD)).between(1, SHORTEST_ITEM - 1))
-    return clean if phrases.isEmpty() else decontamination.remove_benchmark_passages(clean, phrases)
+    if phrases.isEmpty():
+        return clean
+    # Written in between, so that a task never runs two Python workers at once.
+    return decontamination.remove_benchmark_passages(staged(clean, "clean"), phrases)
 
 
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

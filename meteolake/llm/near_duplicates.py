@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.llm.components import connected_components
-from meteolake.llm.membership import may_be_in
+from meteolake.llm.membership import may_be_in, passing, shared_map, slot
 from meteolake.llm.staging import staged
 from meteolake.llm.words import slices
 
@@ -95,14 +95,15 @@ def _features(docs: DataFrame, words: int) -> DataFrame:
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """Shingles of the documents in ``wanted`` and of a few others, found without moving any text."""
+    shared = shared_map(wanted)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batch.filter(passing(shared.value, batch["slot"])) for batch in batches):
             found = [shingle_hashes(text.as_py() or b"", words).view(np.int64) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
 
     rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return rows.where(may_be_in(wanted, F.col("doc_id"))).mapInArrow(sets, "doc_id long, shingles array<long>")
+    return rows.withColumn("slot", slot(F.col("doc_id"))).mapInArrow(sets, "doc_id long, shingles array<long>")
 
 
 def _similar(a: str, b: str, shared: str, percent: int) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from meteolake.llm import recurrent
 from meteolake.llm.labelled import fitting_labels
 
 #: Texts are scored in slices of about so many bytes, which bounds a worker's memory.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 500_000
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, **options: int) -> tuple:
@@ -41,6 +41,18 @@ def train_toxicity_filter(docs: DataFrame, labels: DataFrame, toxic_rows: int =
     return recurrent.train_with_threshold([bytes(row["text"]) for row in sample], [row["label"] for row in sample], prior)
 
 
+def score_slices(texts: Iterable[bytes], network: tuple) -> np.ndarray:
+    """The score of every text, worked out for SLICE_BYTES of them at a time."""
+    scores, held, size = [np.zeros(0)], [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= SLICE_BYTES:
+            scores.append(recurrent.score_texts(held, *network))
+            held, size = [], 0
+    return np.concatenate((*scores, recurrent.score_texts(held, *network)))
+
+
 def toxicity(spark: SparkSession, text: Column, network: tuple) -> Column:
     """The chance that a text is toxic (double, 0 to 1): that of its worst window of words.
 
@@ -52,14 +64,7 @@ def toxicity(spark: SparkSession, text: Column, network: tuple) -> Column:
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            scores, held, size = [np.zeros(0)], [], 0
-            for text in texts:
-                held.append(text.as_py() or b"")
-                size += len(held[-1])
-                if size >= SLICE_BYTES:
-                    scores.append(recurrent.score_texts(held, *shared.value))
-                    held, size = [], 0
-            yield pa.array(np.concatenate((*scores, recurrent.score_texts(held, *shared.value))), pa.float64())
+            yield pa.array(score_slices((text.as_py() or b"" for text in texts), shared.value), pa.float64())
 
     return score(text.cast("binary"))
 
