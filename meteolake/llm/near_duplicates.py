@@ -4,10 +4,10 @@ One-permutation hashing splits the hash range of a document's shingles into
 bins and keeps the least hash of each; an empty bin takes the value of the
 first filled bin in an order of its own (optimal densification).  Bands of
 bins are buckets, and documents that share one are candidates, which are
-confirmed on their full shingle sets.  Members of a bucket are first compared
-with one hub only.  Those that this links need no comparison with each other;
-further hubs follow until no candidates in different groups are left, so a
-large group costs one comparison for each member, not one for each pair.
+confirmed on their full shingle sets.  Members of a bucket are compared with
+one hub only.  Those that this links need no comparison with each other.
+Others are compared if they differ from the hub in the same rare shingles, so
+a large group costs one comparison for each member, not one for each pair.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteolake.llm.components import connected_components
@@ -27,8 +27,6 @@ from meteolake.llm.words import slices
 
 BANDS, ROWS = 32, 6
 BINS = BANDS * ROWS
-#: Each round may have so many times the hubs of the one before, so that their number grows with the logarithm of a bucket's size.
-MORE_HUBS = 8
 _MIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 _TO_LOWER = bytes(byte + 32 if 65 <= byte <= 90 else byte for byte in range(256))
 _FEATURES = "doc_id long, n_shingles long, content binary, buckets array<long>"
@@ -106,83 +104,91 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return rows.withColumn("slot", slot(F.col("doc_id"))).mapInArrow(sets, "doc_id long, shingles array<long>")
 
 
-def _similar(a: str, b: str, shared: str, percent: int) -> str:
-    return f"100 * {shared} >= {percent} * ({a} + {b} - {shared})"
+def _around_hubs(texts: DataFrame) -> DataFrame:
+    """(hub, hub_size, doc_id, n_shingles) for all ``texts`` that share a bucket with a hub.
 
-
-def _candidates(texts: DataFrame) -> DataFrame:
-    """(bucket, doc_id, n_shingles, n_common, weight, root) for every bucket with several of ``texts``.
-
-    The weight of a document is the size of all its buckets together, which
-    is highest for the text that most others were made from.  Each is its own
-    root, and all its shingles count as common at first.
+    The hub of a bucket is the member whose buckets together are largest:
+    mostly the text that the others were made from.
     """
     members = texts.select(F.explode("buckets").alias("bucket"), "doc_id", "n_shingles")
     shared = staged(members.groupBy("bucket").agg(F.count("doc_id").alias("size")).where("size > 1"), "shared")
     members = staged(members.where(may_be_in(shared.select("bucket"), F.col("bucket"))).join(shared, "bucket"), "members")
     weights = members.groupBy("doc_id").agg(F.sum("size").alias("weight"))
-    columns = ["bucket", "doc_id", "n_shingles", F.col("n_shingles").alias("n_common"), "weight", F.col("doc_id").alias("root")]
-    return staged(members.join(weights, "doc_id").select(*columns), "members")
+    members = staged(members.join(weights, "doc_id"), "members")
+    first = F.min(F.struct((-F.col("weight")).alias("order"), F.col("doc_id").alias("hub"), F.col("n_shingles").alias("hub_size")))
+    hubs = members.groupBy("bucket").agg(first.alias("first")).select("bucket", "first.hub", "first.hub_size")
+    return staged(members.join(hubs, "bucket").where("doc_id <> hub").select("hub", "hub_size", "doc_id", "n_shingles").distinct(), "around")
+
 
+def _with_differences(around: DataFrame, sets: DataFrame) -> DataFrame:
+    """``around`` with the shingles that only one of the hub and the document has."""
+    differences = F.concat(F.array_except("shingles", "hub_set"), F.array_except("hub_set", "shingles"))
+    both = around.join(sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("hub_set")), "hub").join(sets, "doc_id")
+    return staged(both.select(*around.columns, differences.alias("differences")).dropDuplicates(["hub", "doc_id"]), "differences")
 
-def _with_common(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """``members`` with n_common counted: shingles of each that other members hold too.
 
-    Two documents share no more than the smaller count, which rules out most
-    copies with many edits of their own before they are compared.
+def _pairs_apart_from_hub(around: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """(a, b) for documents of one hub that may be similar though they are not linked yet.
+
+    Two sets differ in what only one of them has different from the hub.  So
+    similar ones share at least (excess + excess) / (200 + 2 * percent)
+    differences, where excess is what a document differs by beyond its share
+    of what similar sets may.  At least one of the two is not similar to the
+    hub, and the one with the larger excess is.  Of the other's differences
+    all but the number to be shared, and one more, must then hold a shared
+    one; the rarest are taken, which copies edited separately seldom share.
     """
-    own = sets.where(may_be_in(members.select("doc_id"), F.col("doc_id"))).select("doc_id", F.explode("shingles").alias("shingle"))
-    common = own.groupBy("shingle").agg(F.count("doc_id").alias("holders")).where("holders > 1")
-    counts = own.join(common, "shingle").groupBy("doc_id").agg(F.count("shingle").alias("n_common"))
-    return staged(members.drop("n_common").join(counts, "doc_id").select(*members.columns), "members")
+    less, more = 100 - percent, 100 + percent
+    rooted = around.join(roots, around["doc_id"] == roots["node"], "left").select(
+        "hub", "hub_size", "doc_id", "differences", F.coalesce("root", "doc_id").alias("root"),
+        F.expr(f"{more} * size(differences) - {less} * n_shingles").alias("excess"),
+    )
+    rooted = staged(rooted, "rooted")
+    mixed = rooted.groupBy("hub").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    rooted = staged(rooted.join(mixed, "hub", "left_semi"), "mixed")
+    far = rooted.where(f"excess > {less} * hub_size").select("hub", "doc_id", "root", "excess", F.explode("differences").alias("difference"))
+    far = staged(far, "far")
+    holders = far.groupBy("hub", "difference").agg(F.count("doc_id").alias("holders"))
+    to_share = F.expr(f"(excess + greatest(excess, {less} * hub_size + 1) + {2 * more - 1}) div {2 * more}")
+    own = rooted.select("hub", "doc_id", "root", "excess", to_share.alias("to_share"), F.explode("differences").alias("difference"))
+    document = Window.partitionBy("hub", "doc_id")
+    # Differences without a holder are the rarest; they are gone after this join, but count.
+    ranked = own.join(holders, ["hub", "difference"]).select(
+        "*", F.count("difference").over(document).alias("held"), F.row_number().over(document.orderBy("holders", "difference")).alias("place")
+    )
+    rarest = ranked.where("place + to_share <= held + 1").select("hub", "difference", "doc_id", "root", "excess")
+    others = far.toDF("hub", "other_id", "other_root", "other_excess", "difference")
+    return (
+        rarest.join(others, ["hub", "difference"])
+        .where("root <> other_root AND excess <= other_excess")
+        .select(F.least("doc_id", "other_id").alias("a"), F.greatest("doc_id", "other_id").alias("b"))
+        .distinct()
+    )
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The rows of ``pairs`` (a, b) whose shingle sets are similar."""
     sets = sets.where(may_be_in(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), F.col("doc_id")))
+    shared = "size(array_intersect(a_set, b_set))"
     return (
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("a_set")), "a")
         .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("b_set")), "b")
-        .where(_similar("size(a_set)", "size(b_set)", "size(array_intersect(a_set, b_set))", percent))
+        .where(f"100 * {shared} >= {percent} * (size(a_set) + size(b_set) - {shared})")
         .select("a", "b")
     )
 
 
 def _roots(docs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """(node, root) for every one of ``texts`` that links lead from to a smaller doc_id.
-
-    A hub has met all members of its bucket and leaves it; a bucket whose
-    members are all in one group is done.
-    """
-    members = _candidates(texts)
-    sets = staged(_shingle_sets(docs, members.select("doc_id"), words), "sets")
-    compared = texts.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).where("false")
-    roots = texts.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("root")).where("false")
-    slots = 1
-    while not members.isEmpty():
-        first = F.min(F.struct((-F.col("weight")).alias("order"), "doc_id", "n_shingles", "n_common", "root"))
-        hubs = staged(members.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(slots)).alias("slot")).agg(first.alias("hub")).select("bucket", "hub"), "hubs")
-        pairs = staged(
-            members.join(hubs, "bucket")
-            .where("root <> hub.root")
-            .where(_similar("n_shingles", "hub.n_shingles", "least(n_common, hub.n_common)", percent))
-            .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"))
-            .distinct()
-            .join(compared, ["a", "b"], "left_anti"),
-            "pairs",
-        )
-        compared = compared.union(pairs)
-        found = staged(_confirmed(pairs, sets, percent), "found")
-        if not found.isEmpty():
-            roots = connected_components(roots.union(found).toDF("a", "b"))
-        left = members.join(hubs.select("bucket", "hub.doc_id"), ["bucket", "doc_id"], "left_anti").drop("root")
-        left = staged(left.join(roots, left["doc_id"] == roots["node"], "left").select(*left.columns, F.coalesce("root", "doc_id").alias("root")), "left")
-        mixed = left.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-        members = staged(left.join(mixed, "bucket", "left_semi"), "members")
-        if slots == 1:
-            members = _with_common(members, sets)
-        slots *= MORE_HUBS
-    return roots
+    """(node, root) for every one of ``texts`` that links lead from to a smaller doc_id."""
+    around = _around_hubs(texts)
+    sets = staged(_shingle_sets(docs, around.select(F.explode(F.array("hub", "doc_id")).alias("doc_id")), words), "sets")
+    around = _with_differences(around, sets)
+    similar = f"{100 + percent} * size(differences) <= {100 - percent} * (n_shingles + hub_size)"
+    links = staged(around.where(similar).select(F.col("hub").alias("a"), F.col("doc_id").alias("b")), "links")
+    roots = connected_components(links)
+    pairs = staged(_pairs_apart_from_hub(around, roots, percent), "pairs")
+    found = staged(_confirmed(pairs, sets, percent), "found")
+    return roots if found.isEmpty() else connected_components(links.union(found))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
