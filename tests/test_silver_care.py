@@ -180,6 +180,24 @@ def test_many_small_partitions_are_written_by_many_tasks(spark, tmp_path):
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == merging
 
 
+def test_a_task_writes_neighbouring_days_without_checksum_files(spark, tmp_path):
+    days = spark.range(160).selectExpr("concat('city', id % 8) AS city", "date_add(DATE'2024-01-01', CAST(id / 8 AS int)) AS obs_date", "id AS n")
+    write_silver(days, str(tmp_path / "silver"))
+    tasks, files, partitions = _tasks_and_files(spark, str(tmp_path / "silver"))
+    # A city folder that a task creates costs as much as a day, so few tasks should share one.
+    folders = spark.read.parquet(str(tmp_path / "silver")).select("city", F.substring_index("_metadata.file_name", "-", 2)).distinct().count()
+    assert files == partitions == 160 and folders < tasks + 8
+    assert not list(tmp_path.rglob("*.crc"))
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
+    one_day = spark.range(5000).selectExpr("'Aa' AS city", "DATE'2024-01-01' AS obs_date", "id AS n")
+    write_silver(one_day, str(tmp_path / "silver"))
+    tasks, _, partitions = _tasks_and_files(spark, str(tmp_path / "silver"))
+    assert tasks > 8 and partitions == 1
+    assert spark.read.parquet(str(tmp_path / "silver")).select("n").distinct().count() == 5000
+
+
 def test_a_micro_batch_is_written_by_many_tasks(spark, tmp_path):
     # Made-up payloads, one for each of 40 days.
     body = """concat('{"location": {"name": "Aa"}, "current": {"last_updated": "', date_add(DATE'2024-01-01', CAST(id AS int)), ' 10:00"}}')"""
