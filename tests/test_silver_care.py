@@ -205,3 +205,6 @@ def test_a_micro_batch_is_written_by_many_tasks(spark, tmp_path):
     ingest_current(spark, *(str(tmp_path / name) for name in ("landing", "silver", "checkpoint")))
     tasks, files, partitions = _tasks_and_files(spark, str(tmp_path / "silver"))
     assert tasks > 8 and files == partitions == 40
+    # The sink's own log may have checksum files, one for each micro-batch.
+    assert not list((tmp_path / "silver").rglob("*.parquet.crc"))
+    assert spark.conf.get("fs.file.impl", None) is None
