@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from meteolake.operators import daily
 from meteolake.plans import jobs, lake_jobs
-from meteolake.schemas import SILVER_COLUMNS
+from meteolake.schemas import SILVER_COLUMNS, SILVER_READINGS
 from meteolake.sources.documents import refine_current_rows
+from meteolake.sources.silver import read_city_month, write_silver
 from meteolake.sources.tables import load_table, table_path
 from tests import bruteforce as bf
 from tests.oracle import assert_same_rows
@@ -37,6 +38,19 @@ def test_city_month_slice_prunes_partitions(spark, lake):
     assert_same_rows(got, expected.toPandas()[SILVER_COLUMNS])
 
 
+@pytest.mark.parametrize("city", ["Aa", "a b/c", "100% [x]", "Łódź", "Nowhere"])
+def test_a_month_of_a_city_lists_only_its_own_folders(spark, tmp_path, city):
+    days = spark.range(1, 92).selectExpr("date_add(DATE'2024-12-31', CAST(id AS int)) AS obs_date", "id AS n")
+    names = spark.createDataFrame([(name,) for name in ("Aa", "a b/c", "a b-c", "100% [x]", "Łódź", "")], "city string")
+    readings = names.crossJoin(days).select(*(F.col(c) if c in ("city", "obs_date") else F.lit(None).cast(SILVER_READINGS[c].dataType).alias(c) for c in SILVER_COLUMNS))
+    write_silver(readings, str(tmp_path / "silver"))
+    got = read_city_month(spark, str(tmp_path / "silver"), city, "2025-02-01")
+    rows = got.select("city", "obs_date").collect()
+    assert got.columns == SILVER_COLUMNS and {row.city for row in rows} <= {city}
+    assert len({row.obs_date for row in rows}) == len(rows) == (0 if city == "Nowhere" else 28)
+    assert len(got.inputFiles()) <= 2 * 28
+
+
 def test_report_csv_round_trip(spark, lake):
     got = lake_jobs.report_csv_round_trip(spark, lake)
     exp = daily.best_worst_days(load_table(spark, lake, "readings"))
