@@ -65,6 +65,12 @@ def test_landing_days_are_taken_once(spark, raw, tmp_path):
     assert {row.reason for row in spark.read.parquet(f"{target}/quarantine").collect()} == {"http_error", "unparseable"}
 
 
+def test_the_log_needs_no_reading_of_silver(spark, raw, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "write_silver", lambda rows, path: None)
+    assert ingest.ingest_days(spark, raw, str(tmp_path / "lake")) == 4
+    assert log_of(spark, str(tmp_path / "lake")) == EXPECTED_LOG
+
+
 @pytest.mark.parametrize("step", ["split_payloads", "write_silver", "_summary", "commit"])
 def test_a_stopped_ingest_can_be_started_again(spark, raw, tmp_path, monkeypatch, step):
     target = str(tmp_path / "lake")
