@@ -120,6 +120,9 @@ def test_rebuilt_lake(spark, lake, tmp_path):
     assert counts["Model"] == tables[3].where("source = 'Model'").count() and counts["History"] and counts["API"]
     for name in jobs.REPORTS:
         assert spark.read.option("header", True).csv(f"{version}/reports/{name}").count() == getattr(daily, name)(silver).count()
+    sums = spark.read.parquet(f"{version}/daily_sums")
+    assert_same_rows(daily.best_worst_from_daily(daily.daily_from_source_sums(sums)), daily.best_worst_days(silver).toPandas())
+    assert_same_rows(daily.observed_vs_predicted_from_sums(sums), daily.observed_vs_predicted(silver).toPandas())
     aside = spark.read.parquet(f"{version}/quarantined_payloads").count()
     assert aside == payloads.quarantine_bad_payloads(tables[0]).count()
     # A run that fails replaces nothing.
@@ -220,5 +223,9 @@ def test_repeated_refining_sets_documents_aside_once(spark, raw, tmp_path):
     assert spark.read.parquet(aside).count() == 2
 
 
+def test_the_rebuilt_report_opens_no_silver_file(spark, lake):
+    assert not [file for file in rebuild.rebuild_lake_job(spark, lake).inputFiles() if "/silver/" in file]
+
+
 def test_rebuilding_again_gives_the_same_report(spark, lake):
     assert_same_rows(rebuild.rebuild_lake_job(spark, lake), rebuild.rebuild_lake_job(spark, lake).toPandas())
